@@ -9,7 +9,7 @@ their size is bounded by days × vehicle types, not by sales volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PRUNE_QUANTILES = (0.1, 0.5)
@@ -109,22 +109,43 @@ def replicate_rows(rows: DataFrame, k: int) -> DataFrame:
     return copies.withColumn("copy", F.col("copy").cast("int"))
 
 
-def split_hash(keys: list[str], seed: int) -> "F.Column":
-    """A 32-bit unsigned hash of the seed and the key columns (the first 8 hex digits of an MD5)."""
-    text = F.concat_ws(":", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+# Irrational steps of the low-discrepancy split: the golden-ratio conjugate per
+# day, sqrt(3) - 1 per copy and sqrt(2) - 1 per unit of seed.
+DAY_STEP = 0.6180339887498949
+COPY_STEP = 0.7320508075688772
+SEED_STEP = 0.41421356237309515
+
+
+def split_position(seed: int, day: str = "Date", copy: str | None = "copy") -> Column:
+    """A number in [0, 1) per row from its day, its copy number and the seed alone.
+
+    Consecutive days step by the golden-ratio conjugate (a Weyl sequence), so
+    any run of days fills [0, 1) evenly: holdout and fold shares stay within a
+    fraction of a point of their targets instead of wandering like a hash.
+    """
+    x = F.lit(seed * SEED_STEP) + F.datediff(F.col(day), F.lit("1970-01-01").cast("date")).cast("double") * F.lit(DAY_STEP)
+    if copy is not None:
+        x = x + (F.col(copy) - 1).cast("double") * F.lit(COPY_STEP)
+    return x - F.floor(x)
 
 
 def train_test_split(
-    rows: DataFrame, keys=("Date", "copy"), seed: int = 42, test_percent: int = 20, folds: int = 5
+    rows: DataFrame,
+    seed: int = 42,
+    test_fraction: float = 0.2,
+    folds: int = 5,
+    day: str = "Date",
+    copy: str | None = "copy",
 ) -> DataFrame:
     """Reproducible holdout flag and cross-validation fold for each row.
 
-    Both depend only on the key columns and the seed, so reruns and
-    repartitioning give the same split: a row is held out when
-    ``h mod 100 < test_percent``; a training row's fold is ``(h div 100) mod folds``.
+    Both depend only on the row's day, copy number and the seed, so reruns and
+    repartitioning give the same split; copies of one day may land on different
+    sides. A row is held out when its position ``u < test_fraction``; a training
+    row's fold splits the rest of [0, 1) into ``folds`` equal bands.
     """
-    h = split_hash(list(keys), seed)
-    holdout = F.pmod(h, F.lit(100)) < test_percent
-    fold = F.when(~holdout, F.pmod(F.floor(h / 100), F.lit(folds)).cast("int"))
+    u = split_position(seed, day, copy)
+    holdout = u < F.lit(test_fraction)
+    band = (1.0 - test_fraction) / folds
+    fold = F.when(~holdout, F.least(F.floor((u - F.lit(test_fraction)) / F.lit(band)), F.lit(folds - 1)).cast("int"))
     return rows.withColumns({"holdout": holdout, "fold": fold})

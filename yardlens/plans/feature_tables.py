@@ -65,7 +65,7 @@ def replicate_rows(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Reproducible 80/20 holdout and five training folds of the replicated design rows."""
-    rows = features.train_test_split(replicate_rows(spark, data_dir, k), ("Date", "copy"), SPLIT_SEED)
+    rows = features.train_test_split(replicate_rows(spark, data_dir, k), SPLIT_SEED)
     return rows.select("Date", "copy", "holdout", "fold")
 
 

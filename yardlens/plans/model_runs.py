@@ -67,9 +67,15 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True).cache()
 
 
-def split_rows(rows: DataFrame, k: int, keys=("Date", "copy")) -> DataFrame:
-    """Replicate ``k`` times, assign holdout and folds, and add MLlib vectors."""
-    split = features.train_test_split(features.replicate_rows(rows, k), keys, feature_tables.SPLIT_SEED)
+def split_rows(rows: DataFrame, k: int, by_copy: bool = True) -> DataFrame:
+    """Replicate ``k`` times, assign holdout and folds, and add MLlib vectors.
+
+    With ``by_copy`` each (day, copy) row is placed on its own, as the
+    experiments do; otherwise all copies of a day share a side.
+    """
+    split = features.train_test_split(
+        features.replicate_rows(rows, k), feature_tables.SPLIT_SEED, copy="copy" if by_copy else None
+    )
     return models.with_vectors(split)
 
 
@@ -109,7 +115,7 @@ def coefficient_report(spark: SparkSession, data_dir: str, target: str = "TotalP
 
 
 def held_out_days(rows: DataFrame) -> DataFrame:
-    return split_rows(rows, 1, keys=("Date",))
+    return split_rows(rows, 1, by_copy=False)
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:

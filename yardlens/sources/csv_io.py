@@ -1,6 +1,7 @@
 """CSV sources and sinks.
 
-Reports are written with one header row and no row-number column. Array
+Reports are written with one header row and no row-number column, and
+leading or trailing spaces inside values are kept (part names differ by them). Array
 columns are written as JSON text, so names holding commas, quotes or
 non-ASCII characters survive the round trip; ``read_csv_report`` parses them
 back with the declared schema.
@@ -49,7 +50,13 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv_report(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as header CSV into a new folder ``path`` (an existing folder is an error)."""
-    writer = csv_ready(df).write.mode("errorifexists").option("header", True)
+    writer = (
+        csv_ready(df)
+        .write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -64,7 +71,14 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
             for f in schema.fields
         ]
     )
-    raw = spark.read.schema(text_schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
