@@ -312,6 +312,14 @@ SELECT y.target, COUNT(*)::BIGINT AS days,
 FROM y JOIN m ON m.target = y.target GROUP BY 1"""
 
 
+CSV_SOURCE_SQL = f"""WITH {DAILY_SALES_CTE}
+SELECT TotalPartsSold, TotalPrice, Date FROM daily_sales"""
+
+TUNING_RESULTS_SINK_SQL = f"""SELECT 'baseline' AS model, target, 0.1::DOUBLE AS quantile, 1 AS multiplier,
+       score AS mean_test_score, 0.0::DOUBLE AS std_test_score
+FROM ({NEG_MAPE_BASELINE_SQL})"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL."""
     return {
@@ -352,4 +360,18 @@ def reference_sql() -> dict[str, str]:
         "standardize_features": STANDARDIZE_FEATURES_SQL,
         "train_test_split": TRAIN_TEST_SPLIT_SQL,
         "neg_mape_baseline": NEG_MAPE_BASELINE_SQL,
+        # Maintained, staged or round-tripped versions equal their batch jobs.
+        "daily_sales_stream": DAILY_SALES_SQL,
+        "daily_sales_merge": DAILY_SALES_SQL,
+        "part_totals_stream": PART_TOTALS_SQL,
+        "basket_counts_stream": BASKET_COUNTS_SQL,
+        "pos_lines_stream": POS_LINES_SQL,
+        "vehicle_stays_stream": VEHICLE_STAYS_SQL,
+        "csv_sink": TOP_BASKETS_SQL,
+        "json_snapshot": DAILY_SALES_SQL,
+        "presence_binary_snapshot": PRESENCE_FEATURES_SQL,
+        "presence_count_snapshot": PRESENCE_COUNT_MODEL_SQL,
+        "csv_source": CSV_SOURCE_SQL,
+        "jdbc_source": "SELECT * FROM pos_sale_details",
+        "tuning_results_sink": TUNING_RESULTS_SINK_SQL,
     }
