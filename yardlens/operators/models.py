@@ -148,4 +148,4 @@ def cross_validate(estimator, grid: list, training: DataFrame, folds: int = 5, p
         seed=SEED,
     )
     fitted = cv.fit(training)
-    return list(fitted.avgMetrics), list(fitted.stdMetrics)
+    return [float(m) for m in fitted.avgMetrics], [float(s) for s in fitted.stdMetrics]

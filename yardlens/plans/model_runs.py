@@ -142,7 +142,7 @@ def lasso_search(training: DataFrame) -> list[tuple[float, float, float]]:
     estimator = models.lasso()
     grid = ParamGridBuilder().addGrid(estimator.regParam, LASSO_ALPHAS).build()
     means, stds = models.cross_validate(estimator, grid, training, CV_FOLDS, CV_PARALLELISM)
-    return [(alpha, m, s) for alpha, m, s in zip(LASSO_ALPHAS, means, stds)]
+    return [(float(alpha), float(m), float(s)) for alpha, m, s in zip(LASSO_ALPHAS, means, stds)]
 
 
 LASSO_RESULTS = T.StructType(
