@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from yardlens.operators import features, models, presence
 from yardlens.plans import inputs
+from yardlens.session import checkpoint_root
 
 SPLIT_SEED = 42
 
@@ -46,11 +47,35 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardize_features(prune_rare_features(spark, data_dir))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+
+    The feature table is read by several steps (totals, the pruning threshold,
+    scaling, assembly, feature names); one materialised copy keeps each of them
+    from re-running the presence pipeline.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def model_presence(spark: SparkSession, data_dir: str, target: str = "TotalPartsSold") -> DataFrame:
+    """The count presence table of one target, materialised for the model experiments."""
+    return checkpointed(count_presence(spark, data_dir, target))
+
+
+def scaled_rows(presence: DataFrame, target: str, quantile: float | None = 0.1) -> tuple[DataFrame, list[str]]:
+    """Design rows of a materialised presence table and the feature names in vector order."""
+    pruned = features.prune_rare_features(presence, quantile) if quantile is not None else presence
+    labels = pruned.select("Date", target).dropDuplicates(["Date"])
+    rows = features.assemble_features(features.standardize_features(pruned), labels, target)
+    return rows, features.feature_names(pruned)
+
+
 def design_rows(
     spark: SparkSession, data_dir: str, target: str = "TotalPartsSold", quantile: float | None = 0.1
 ) -> DataFrame:
     """One design row per labelled day: pruned, standardised features and the label."""
-    return features.scaled_design_rows(count_presence(spark, data_dir, target), target, quantile)
+    return scaled_rows(model_presence(spark, data_dir, target), target, quantile)[0]
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

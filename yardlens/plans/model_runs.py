@@ -79,28 +79,22 @@ def split_rows(rows: DataFrame, k: int, by_copy: bool = True) -> DataFrame:
     return models.with_vectors(split)
 
 
-def design_rows(spark, data_dir, target, quantile):
-    return feature_tables.design_rows(spark, data_dir, target, quantile)
-
-
-def kept_feature_names(spark: SparkSession, data_dir: str, target: str, quantile: float | None) -> list[str]:
-    presence = feature_tables.count_presence(spark, data_dir, target)
-    if quantile is not None:
-        presence = features.prune_rare_features(presence, quantile)
-    return features.feature_names(presence)
+def design(spark: SparkSession, data_dir: str, target: str, quantile: float | None) -> tuple[DataFrame, list[str]]:
+    """Materialised design rows and feature names for one target and pruning quantile."""
+    rows, names = feature_tables.scaled_rows(feature_tables.model_presence(spark, data_dir, target), target, quantile)
+    return materialised(rows), names
 
 
 def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:
     """LASSO of daily parts sold on all standardised design rows: one weight per feature and the intercept."""
-    rows = materialised(models.with_vectors(design_rows(spark, data_dir, "TotalPartsSold", 0.1)))
-    model = models.lasso(alpha).fit(rows)
-    names = kept_feature_names(spark, data_dir, "TotalPartsSold", 0.1)
+    rows, names = design(spark, data_dir, "TotalPartsSold", 0.1)
+    model = models.lasso(alpha).fit(models.with_vectors(rows))
     return models.coefficient_table(spark, model, names)
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final LASSO (alpha 0.001) on the training copies, applied to the held-out copies."""
-    rows = materialised(split_rows(design_rows(spark, data_dir, "TotalPartsSold", 0.1), 4))
+    rows = split_rows(design(spark, data_dir, "TotalPartsSold", 0.1)[0], 4)
     model = models.lasso(FINAL_LASSO_ALPHA).fit(rows.where(~F.col("holdout")))
     scored = model.transform(rows.where(F.col("holdout")))
     return scored.select("Date", "copy", "label", "prediction")
@@ -108,9 +102,9 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coefficient_report(spark: SparkSession, data_dir: str, target: str = "TotalPartsSold") -> DataFrame:
     """Final LASSO coefficients per year-model, ranked largest first and listed worst first."""
-    rows = materialised(split_rows(design_rows(spark, data_dir, target, 0.1), 4))
+    design_rows, names = design(spark, data_dir, target, 0.1)
+    rows = split_rows(design_rows, 4)
     model = models.lasso(FINAL_LASSO_ALPHA).fit(rows.where(~F.col("holdout")))
-    names = kept_feature_names(spark, data_dir, target, 0.1)
     return models.rank_coefficients(models.coefficient_table(spark, model, names))
 
 
@@ -120,7 +114,7 @@ def held_out_days(rows: DataFrame) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (200 trees, depth 10) on raw year-model counts, scored on held-out days."""
-    presence = feature_tables.count_presence(spark, data_dir, "TotalPartsSold")
+    presence = feature_tables.model_presence(spark, data_dir, "TotalPartsSold")
     rows = materialised(held_out_days(features.raw_design_rows(presence, "TotalPartsSold")))
     model = models.random_forest(200, 10, 4).fit(rows.where(~F.col("holdout")))
     return model.transform(rows.where(F.col("holdout"))).select("Date", "label", "prediction")
@@ -128,13 +122,13 @@ def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gradient_boosting_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees (100, rate 0.1, depth 5, subsample 0.8) on pruned, standardised presence."""
-    rows = materialised(held_out_days(design_rows(spark, data_dir, "TotalPartsSold", 0.1)))
+    rows = held_out_days(design(spark, data_dir, "TotalPartsSold", 0.1)[0])
     model = models.gradient_boosting(100, 0.1, 5, 0.8).fit(rows.where(~F.col("holdout")))
     return model.transform(rows.where(F.col("holdout"))).select("Date", "label", "prediction")
 
 
-def training_rows(spark, data_dir, target, quantile, k) -> DataFrame:
-    rows = design_rows(spark, data_dir, target, quantile)
+def training_rows(rows: DataFrame, k: int) -> DataFrame:
+    """Training rows (with folds) of design rows replicated ``k`` times."""
     return materialised(split_rows(rows, k).where(~F.col("holdout")))
 
 
@@ -163,7 +157,7 @@ def results_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def lasso_single_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five-fold LASSO penalty search for the unit-price target, pruning 0.1, multiplier 2."""
-    training = training_rows(spark, data_dir, "TotalPrice", 0.1, 2)
+    training = training_rows(design(spark, data_dir, "TotalPrice", 0.1)[0], 2)
     rows = lasso_search(training)
     schema = "alpha double, mean_test_score double, std_test_score double"
     result = spark.createDataFrame(rows, schema)
@@ -175,13 +169,20 @@ def lasso_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """LASSO search for both targets, pruning quantiles 0.1 and 0.5, multipliers 2, 3 and 4."""
     root = out_dir or new_work_dir(spark, "lasso_sweep")
     rows = []
-    for target, quantile, k in itertools.product(TARGETS, LASSO_QUANTILES, MULTIPLIERS):
-        training = training_rows(spark, data_dir, target, quantile, k)
-        found = [(target, quantile, k, a, m, s) for a, m, s in lasso_search(training)]
-        training.unpersist()
-        part = spark.createDataFrame(found, LASSO_RESULTS)
-        write_csv_report(part.select("alpha", "mean_test_score", "std_test_score"), f"{root}/{target}_{quantile}_{k}_LASSO_Results")
-        rows.extend(found)
+    for target in TARGETS:
+        presence = feature_tables.model_presence(spark, data_dir, target)
+        for quantile in LASSO_QUANTILES:
+            scaled = materialised(feature_tables.scaled_rows(presence, target, quantile)[0])
+            for k in MULTIPLIERS:
+                training = training_rows(scaled, k)
+                found = [(target, quantile, k, a, m, s) for a, m, s in lasso_search(training)]
+                training.unpersist()
+                part = spark.createDataFrame(found, LASSO_RESULTS)
+                write_csv_report(
+                    part.select("alpha", "mean_test_score", "std_test_score"), f"{root}/{target}_{quantile}_{k}_LASSO_Results"
+                )
+                rows.extend(found)
+            scaled.unpersist()
     return spark.createDataFrame(rows, LASSO_RESULTS)
 
 
@@ -233,7 +234,7 @@ def random_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None
     root = out_dir or new_work_dir(spark, "random_forest_tuning")
     rows = []
     for target in TARGETS:
-        presence = feature_tables.count_presence(spark, data_dir, target)
+        presence = feature_tables.model_presence(spark, data_dir, target)
         training = materialised(held_out_days(features.raw_design_rows(presence, target)).where(~F.col("holdout")))
         found = [{"target": target, **p} for p in forest_search(training, target)]
         training.unpersist()
@@ -252,13 +253,16 @@ def random_forest_sweep(spark: SparkSession, data_dir: str, out_dir: str | None
     """Forest grid search with 0.1 pruning, standardisation and multipliers 2, 3 and 4."""
     root = out_dir or new_work_dir(spark, "random_forest_sweep")
     rows = []
-    for target, k in itertools.product(TARGETS, MULTIPLIERS):
-        training = training_rows(spark, data_dir, target, 0.1, k)
-        found = [{"target": target, "multiplier": k, **p} for p in forest_search(training, target)]
-        training.unpersist()
-        part = spark.createDataFrame(found, FOREST_SWEEP_RESULTS)
-        write_csv_report(part.drop("target", "multiplier"), f"{root}/{target}_0.1_{k}_RF_Results")
-        rows.extend(found)
+    for target in TARGETS:
+        scaled, _ = design(spark, data_dir, target, 0.1)
+        for k in MULTIPLIERS:
+            training = training_rows(scaled, k)
+            found = [{"target": target, "multiplier": k, **p} for p in forest_search(training, target)]
+            training.unpersist()
+            part = spark.createDataFrame(found, FOREST_SWEEP_RESULTS)
+            write_csv_report(part.drop("target", "multiplier"), f"{root}/{target}_0.1_{k}_RF_Results")
+            rows.extend(found)
+        scaled.unpersist()
     return spark.createDataFrame(rows, FOREST_SWEEP_RESULTS)
 
 
@@ -297,13 +301,16 @@ def gradient_boosting_sweep(spark: SparkSession, data_dir: str, out_dir: str | N
     """Boosted-tree grid search for both targets with 0.1 pruning and multipliers 2, 3 and 4."""
     root = out_dir or new_work_dir(spark, "gradient_boosting_sweep")
     rows = []
-    for target, k in itertools.product(TARGETS, MULTIPLIERS):
-        training = training_rows(spark, data_dir, target, 0.1, k)
-        found = [{"target": target, "multiplier": k, **p} for p in boosting_search(training)]
-        training.unpersist()
-        part = spark.createDataFrame(found, BOOSTING_RESULTS)
-        write_csv_report(part.drop("target", "multiplier"), f"{root}/GBR_{target}_QT_0.1_ImputeMult_{k}_Results")
-        rows.extend(found)
+    for target in TARGETS:
+        scaled, _ = design(spark, data_dir, target, 0.1)
+        for k in MULTIPLIERS:
+            training = training_rows(scaled, k)
+            found = [{"target": target, "multiplier": k, **p} for p in boosting_search(training)]
+            training.unpersist()
+            part = spark.createDataFrame(found, BOOSTING_RESULTS)
+            write_csv_report(part.drop("target", "multiplier"), f"{root}/GBR_{target}_QT_0.1_ImputeMult_{k}_Results")
+            rows.extend(found)
+        scaled.unpersist()
     return spark.createDataFrame(rows, BOOSTING_RESULTS)
 
 
