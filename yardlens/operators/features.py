@@ -77,9 +77,9 @@ def assemble_features(scaled: DataFrame, labels: DataFrame, target: str = "Total
         raise ValueError("no feature is left after pruning; lower the pruning quantile")
     ordered = F.array_sort(F.collect_list(F.struct("feature", "z")))
     rows = scaled.groupBy("Date").agg(F.transform(ordered, lambda x: x["z"]).alias("features"))
-    return rows.join(labels.select("Date", F.col(target).cast("double").alias("label")), "Date").select(
-        "Date", "features", "label"
-    )
+    # One label per day: bounded by the calendar.
+    label = F.broadcast(labels.select("Date", F.col(target).cast("double").alias("label")))
+    return rows.join(label, "Date").select("Date", "features", "label")
 
 
 def raw_design_rows(presence: DataFrame, target: str) -> DataFrame:

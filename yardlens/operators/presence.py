@@ -8,6 +8,10 @@ still yields at most two rows per calendar day. A running sum over the days
 of each type then gives the count on every day. The work grows with vehicles
 plus types × days, the size of the output.
 
+Each type's events are gathered into one row, at most two entries per
+calendar day, and the day grid is generated next to them, so the grid is
+never shuffled.
+
 The matrix stays long, ``(Date, feature, value)``, so its width never depends on
 the data; ``presence_wide`` pivots it for consumers that need one column per type.
 """
@@ -42,12 +46,15 @@ def date_spine(stays: DataFrame) -> DataFrame:
     return bounds.select(F.explode(F.sequence("lo", "hi")).alias("Date"))
 
 
+def date_bounds(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """Smallest and largest value of a date column, from one scalar subquery evaluated once."""
+    bounds = df.agg(F.struct(F.min(column).alias("lo"), F.max(column).alias("hi"))).scalar()
+    return bounds["lo"], bounds["hi"]
+
+
 def spine_bounds(stays: DataFrame) -> tuple[Column, Column]:
-    """First and last entry day as scalar subqueries (evaluated once per query)."""
-    return (
-        stays.agg(F.min("YardEnterDate")).scalar(),
-        stays.agg(F.max("YardEnterDate")).scalar(),
-    )
+    """First and last entry day of the stays."""
+    return date_bounds(stays, "YardEnterDate")
 
 
 def keyed_stays(stays: DataFrame, key_type: str) -> DataFrame:
@@ -80,21 +87,36 @@ def presence_counts(stays: DataFrame, days: DataFrame, key_type: str) -> DataFra
     ``days`` holds distinct dates in a ``Date`` column, bounded by the calendar.
     Every type seen among the stays gets a row for every day, 0 when absent.
     Result columns: ``Date, feature, value`` (int).
+
+    Each type's events, pre-aggregated per day, are gathered into one row (at
+    most two entries per calendar day, however many vehicles the type has). The
+    day grid and the events are then generated from that row, so the grid, the
+    size of the output, is never shuffled: the running-sum window reuses the
+    partitioning by type of the gathering step.
     """
     keyed = keyed_stays(stays, key_type)
-    features = keyed.select("feature").distinct()
-    day_list = days.select("Date")
-    lo = day_list.agg(F.min("Date")).scalar()
-    hi = day_list.agg(F.max("Date")).scalar()
-    grid = (
-        features.select("feature", F.explode(F.sequence(lo, hi)).alias("Date"))
-        .join(day_list, "Date", "left_semi")
-        .select("feature", "Date", F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("is_day"))
+    # Days are bounded by the calendar, so they are broadcast.
+    day_list = F.broadcast(days.select("Date"))
+    lo, hi = date_bounds(day_list, "Date")
+    types = keyed.select("feature", F.lit(None).cast("date").alias("Date"), F.lit(None).cast("bigint").alias("delta"))
+    per_type = stay_events(keyed).unionByName(types).groupBy("feature").agg(
+        F.collect_list(F.when(F.col("Date").isNotNull(), F.struct("Date", "delta"))).alias("events")
+    )
+    per_type = per_type.withColumn("span", F.sequence(lo, hi))
+    grid_days = F.transform(
+        F.col("span"),
+        lambda d: F.struct(d.alias("Date"), F.lit(0).cast("bigint").alias("delta"), F.lit(True).alias("is_day")),
+    )
+    event_days = F.transform(
+        F.col("events"),
+        lambda e: F.struct(e["Date"].alias("Date"), e["delta"].alias("delta"), F.lit(False).alias("is_day")),
     )
-    events = stay_events(keyed).select("feature", "Date", "delta", F.lit(False).alias("is_day"))
+    rows = per_type.select("feature", F.inline(F.concat(grid_days, event_days)))
+    kept = day_list.withColumn("kept", F.lit(True))
+    rows = rows.join(kept, "Date", "left").where(~F.col("is_day") | F.col("kept").isNotNull())
     # RANGE frame: a day's own events are peers of its grid row, so both ends are inclusive.
     running = Window.partitionBy("feature").orderBy("Date")
-    counted = grid.unionByName(events).withColumn("value", F.sum("delta").over(running))
+    counted = rows.withColumn("value", F.sum("delta").over(running))
     return counted.where("is_day").select("Date", "feature", F.col("value").cast("int").alias("value"))
 
 
@@ -124,7 +146,7 @@ def presence_features(
     days = labelled_days(sales, stays, target)
     counts = presence_counts(stays, days, key_type)
     value = F.col("value") if presence_type == "continuous" else (F.col("value") > 0).cast("int")
-    return counts.join(days, "Date").select("Date", "feature", value.alias("value"), target)
+    return counts.join(F.broadcast(days), "Date").select("Date", "feature", value.alias("value"), target)
 
 
 def presence_modes(stays: DataFrame, sales: DataFrame) -> DataFrame:
@@ -142,7 +164,7 @@ def presence_modes(stays: DataFrame, sales: DataFrame) -> DataFrame:
     ).select("Date", "TotalPartsSold", "TotalPrice")
     parts = []
     for key_type in KEY_TYPES:
-        counts = presence_counts(stays, any_known, key_type).join(any_known, "Date")
+        counts = presence_counts(stays, any_known, key_type).join(F.broadcast(any_known), "Date")
         modes = F.array(
             *[
                 F.struct(

@@ -18,8 +18,13 @@ GATE_FEE_PART = 285
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop receipt lines repeated in every column (a register upload sent twice)."""
-    return lines.distinct()
+    """Drop receipt lines repeated in every column (a register upload sent twice).
+
+    A line key is issued once, so rows sharing ``PosSaleDtlRno`` are copies of
+    one line; de-duplicating on the key alone lets Spark shuffle only the
+    columns a job reads.
+    """
+    return lines.dropDuplicates(["PosSaleDtlRno"])
 
 
 def exclude_fee_lines(lines: DataFrame, fee_parts=(GATE_FEE_PART,)) -> DataFrame:

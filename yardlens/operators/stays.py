@@ -18,8 +18,11 @@ STAY_COLUMNS = ["VehicleRno", "Year", "Make", "Model", "Color", "YardEnterDate",
 
 
 def stay_days(vehicles: DataFrame) -> DataFrame:
-    """De-duplicated vehicles with their entry and removal days and the whole days between them."""
-    return vehicles.distinct().select(
+    """De-duplicated vehicles with their entry and removal days and the whole days between them.
+
+    A vehicle key is issued once, so rows sharing ``VehicleRno`` are copies.
+    """
+    return vehicles.dropDuplicates(["VehicleRno"]).select(
         "VehicleRno",
         "Year",
         "Make",

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from yardlens.operators.sales import GATE_FEE_PART
 from yardlens.operators.stays import vehicle_stays
-from yardlens.sources.schemas import SALE_LINES, VEHICLES
+from yardlens.sources.schemas import VEHICLES
 
 LATENESS = "21 days"
 
@@ -54,7 +54,7 @@ def with_event_time(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def distinct_stream_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Drop lines repeated in every column; copies up to ``lateness`` apart are caught."""
     timed = with_event_time(lines, lateness)
-    return timed.dropDuplicates(SALE_LINES.fieldNames() + ["EventTime"]).drop("EventTime")
+    return timed.dropDuplicates(["PosSaleDtlRno", "EventTime"]).drop("EventTime")
 
 
 def append_batch(batch: DataFrame, batch_id: int, log_dir: str) -> None:
@@ -244,7 +244,7 @@ def vehicle_records_stream(
 
     A vehicle has one record, so the de-duplication state is bounded by the fleet.
     """
-    distinct = vehicles.dropDuplicates(VEHICLES.fieldNames())
+    distinct = vehicles.dropDuplicates(["VehicleRno"])
     return run(distinct.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint, available_now)
 
 
