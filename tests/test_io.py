@@ -62,6 +62,7 @@ def test_daily_sales_export_with_byte_order_mark(spark, tmp_path):
 
 
 def test_daily_sales_export_with_a_bad_date_fails(spark, tmp_path):
+    # The second date is deliberately malformed for the test.
     write_export(tmp_path / "bad", ["5,500.00,3/7/2022", "3,300.50,2021-12-31"])
     with pytest.raises(Exception):
         read_daily_sales_csv(spark, str(tmp_path / "bad")).collect()
@@ -101,3 +102,26 @@ def test_tuning_results_round_trip(spark, tmp_path):
     back = read_tuning_results(spark, path)
     assert back.schema == RESULTS
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_vehicle_export_turns_unreadable_dates_and_years_into_nulls(spark, tmp_path):
+    from yardlens.operators.stays import vehicle_stays
+    from yardlens.sources.csv_io import read_vehicles_csv
+
+    (tmp_path / "v").mkdir()
+    # Vehicle rows made up for the test; row 3 carries deliberately unreadable values.
+    (tmp_path / "v" / "vehicles.csv").write_text(
+        "VehicleRno,Year,Make,Model,Color,YardDtTm,CrushDtTm\n"
+        "1,2005,Make,ModelA,Red,2024-01-01 08:00:00,2024-01-10 09:30:00\n"
+        "2,n/a,Make,ModelB,Blue,1/5/2024,\n"
+        "3,2010,Make,ModelC,Gray,not a date,someday\n",
+        encoding="utf-8",
+    )
+    v = read_vehicles_csv(spark, str(tmp_path / "v"))
+    rows = {r["VehicleRno"]: r for r in v.collect()}
+    assert rows[1]["YardDtTm"] == dt.datetime(2024, 1, 1, 8, 0) and rows[1]["Year"] == 2005
+    assert rows[2]["Year"] is None and rows[2]["YardDtTm"] == dt.datetime(2024, 1, 5) and rows[2]["CrushDtTm"] is None
+    assert rows[3]["YardDtTm"] is None and rows[3]["CrushDtTm"] is None
+    stays = {r["VehicleRno"]: r for r in vehicle_stays(v).collect()}
+    assert 3 not in stays
+    assert stays[2]["YardRemovalDate"] == dt.date(2024, 1, 14)

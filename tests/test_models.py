@@ -51,7 +51,7 @@ def test_lasso_reaches_the_minimum_of_its_objective(spark):
     X = (X - X.mean(0)) / X.std(0)
     y = 30 + X[:, 0] * 5 - X[:, 3] * 2 + rng.normal(size=n)
     alpha = 0.05
-    model = models.lasso(alpha).fit(models.with_vectors(design(spark, X, y)))
+    model = models.precise_lasso(alpha, p).fit(models.with_vectors(design(spark, X, y)))
     w_ref, b_ref = coordinate_descent(X, y, alpha)
     ours = lasso_objective(X, y, model.coefficients.toArray(), model.intercept, alpha)
     best = lasso_objective(X, y, w_ref, b_ref, alpha)

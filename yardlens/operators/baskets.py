@@ -103,7 +103,8 @@ def name_pairs(names: DataFrame) -> DataFrame:
     firsts = indexed.where(F.col("i") < F.col("p")).select(
         F.col("PartName").alias("Part1"), F.explode(F.sequence(F.col("i") + 1, F.col("p"))).alias("j")
     )
-    partners = indexed.select(F.col("i").alias("j"), F.col("PartName").alias("Part2"))
+    # One row per distinct name: bounded by the catalogue.
+    partners = F.broadcast(indexed.select(F.col("i").alias("j"), F.col("PartName").alias("Part2")))
     return firsts.join(partners, "j").select("Part1", "Part2")
 
 

@@ -62,7 +62,12 @@ def neg_mape(scored: DataFrame, label: str = "label", prediction: str = "predict
     return scored.agg((-F.avg(ape(label, prediction))).alias("score"))
 
 
-def lasso(alpha: float = 0.01, max_iter: int = 1000, tol: float = 1e-10) -> LinearRegression:
+# The normal-equation solver aggregates the Gram matrix in one pass and then
+# iterates on the driver; MLlib allows it up to this many features.
+NORMAL_SOLVER_MAX_FEATURES = 4096
+
+
+def lasso(alpha: float = 0.01, max_iter: int = 1000, tol: float = 1e-10, solver: str = "l-bfgs") -> LinearRegression:
     """L1-penalised least squares with an intercept on pre-scaled features."""
     return LinearRegression(
         featuresCol=FEATURES,
@@ -73,9 +78,22 @@ def lasso(alpha: float = 0.01, max_iter: int = 1000, tol: float = 1e-10) -> Line
         fitIntercept=True,
         maxIter=max_iter,
         tol=tol,
+        solver=solver,
     )
 
 
+def precise_lasso(alpha: float, n_features: int) -> LinearRegression:
+    """A LASSO fit run close to the minimum of its objective, for reported coefficients.
+
+    With up to ``NORMAL_SOLVER_MAX_FEATURES`` features the Gram matrix is built in
+    one distributed pass and the quasi-Newton iterations run on it, so many
+    iterations are cheap; beyond that the distributed solver gets a larger budget.
+    """
+    if n_features <= NORMAL_SOLVER_MAX_FEATURES:
+        return lasso(alpha, max_iter=50000, tol=1e-14, solver="normal")
+    return lasso(alpha, max_iter=5000, tol=1e-12)
+
+
 def random_forest(
     num_trees: int = 200, max_depth: int = 10, min_leaf: int = 4, seed: int = SEED
 ) -> RandomForestRegressor:

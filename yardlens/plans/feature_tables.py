@@ -34,12 +34,12 @@ def approx_popularity_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_rare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-model count presence without the features at or below the 0.1 quantile of totals."""
-    return features.prune_rare_features(count_presence(spark, data_dir), 0.1)
+    return features.prune_rare_features(model_presence(spark, data_dir), 0.1)
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-model count presence restricted to the most present features, one per hundred days."""
-    return features.top_features(count_presence(spark, data_dir))
+    return features.top_features(model_presence(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

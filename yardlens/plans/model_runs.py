@@ -61,10 +61,15 @@ CV_FOLDS = 5
 CV_PARALLELISM = 8
 
 
-def materialised(df: DataFrame) -> DataFrame:
+# Design rows are bounded by days × copies (a few thousand rows), so each fit
+# reads them from two partitions and the searches run many fits side by side.
+TRAINING_PARTITIONS = 2
+
+
+def materialised(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Checkpoint a small table to the shared folder and keep it cached for repeated fits."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True).cache()
+    return df.coalesce(partitions).checkpoint(eager=True).cache()
 
 
 def split_rows(rows: DataFrame, k: int, by_copy: bool = True) -> DataFrame:
@@ -88,7 +93,7 @@ def design(spark: SparkSession, data_dir: str, target: str, quantile: float | No
 def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:
     """LASSO of daily parts sold on all standardised design rows: one weight per feature and the intercept."""
     rows, names = design(spark, data_dir, "TotalPartsSold", 0.1)
-    model = models.lasso(alpha).fit(models.with_vectors(rows))
+    model = models.precise_lasso(alpha, len(names)).fit(models.with_vectors(rows))
     return models.coefficient_table(spark, model, names)
 
 

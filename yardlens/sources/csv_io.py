@@ -86,3 +86,33 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         else:
             cols.append(F.col(f.name))
     return raw.select(*cols)
+
+
+# Timestamp layouts accepted in a vehicle export, tried in order.
+VEHICLE_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd", "M/d/yyyy H:mm", "M/d/yyyy")
+
+
+def lenient_timestamp(column: str):
+    """Parse a text column as a zone-less timestamp; a value no layout fits becomes null."""
+    text = F.trim(F.col(column))
+    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in VEHICLE_TIME_FORMATS]
+    return F.coalesce(*parsed).cast("timestamp_ntz")
+
+
+def read_vehicles_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a vehicle export with a header, all columns as text, into the vehicles schema.
+
+    Dates that cannot be parsed and years that are not numbers become null
+    rather than failing the read, so such a stay is repaired or dropped like one
+    with a missing date.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select(
+        F.col("VehicleRno").try_cast("bigint").alias("VehicleRno"),
+        F.col("Year").try_cast("int").alias("Year"),
+        F.col("Make"),
+        F.col("Model"),
+        F.col("Color"),
+        lenient_timestamp("YardDtTm").alias("YardDtTm"),
+        lenient_timestamp("CrushDtTm").alias("CrushDtTm"),
+    )
