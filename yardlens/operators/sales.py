@@ -64,7 +64,7 @@ def daily_sales(lines: DataFrame, parts: DataFrame, fee_parts=(GATE_FEE_PART,))
 
     ``TotalPartsSold`` counts lines whose ``Qty`` is not null (the quantity is
     not summed); ``TotalPrice`` sums ``UnitPrice`` without multiplying by the
-    quantity. Both keep the meaning of the yard's original daily report.
+    quantity. Both keep the meaning the yard's daily sales report has always had.
     """
     kept = exclude_fee_lines(lines.select("PosSaleDtlRno", "PosSaleHdrRno", "PartRno", "Seq", "PartPriceRno",
                                           "Qty", "UnitPrice", "ExtPrice", "CreDtTm"), fee_parts)
