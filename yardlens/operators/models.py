@@ -82,6 +82,17 @@ def lasso(alpha: float = 0.01, max_iter: int = 1000, tol: float = 1e-10, solver:
     )
 
 
+def lasso_for(alpha: float, n_features: int, max_iter: int = 1000, tol: float = 1e-10) -> LinearRegression:
+    """LASSO with the solver that suits the width of the design.
+
+    Up to ``NORMAL_SOLVER_MAX_FEATURES`` features one distributed pass builds the
+    Gram matrix and the iterations run on it, so a fit is a couple of Spark jobs
+    instead of one job per iteration; wider designs use the distributed solver.
+    """
+    solver = "normal" if n_features <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
+    return lasso(alpha, max_iter=max_iter, tol=tol, solver=solver)
+
+
 def precise_lasso(alpha: float, n_features: int) -> LinearRegression:
     """A LASSO fit run close to the minimum of its objective, for reported coefficients.
 

@@ -99,8 +99,9 @@ def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFr
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final LASSO (alpha 0.001) on the training copies, applied to the held-out copies."""
-    rows = split_rows(design(spark, data_dir, "TotalPartsSold", 0.1)[0], 4)
-    model = models.lasso(FINAL_LASSO_ALPHA).fit(rows.where(~F.col("holdout")))
+    design_rows, names = design(spark, data_dir, "TotalPartsSold", 0.1)
+    rows = split_rows(design_rows, 4)
+    model = models.lasso_for(FINAL_LASSO_ALPHA, len(names)).fit(rows.where(~F.col("holdout")))
     scored = model.transform(rows.where(F.col("holdout")))
     return scored.select("Date", "copy", "label", "prediction")
 
@@ -109,7 +110,7 @@ def coefficient_report(spark: SparkSession, data_dir: str, target: str = "TotalP
     """Final LASSO coefficients per year-model, ranked largest first and listed worst first."""
     design_rows, names = design(spark, data_dir, target, 0.1)
     rows = split_rows(design_rows, 4)
-    model = models.lasso(FINAL_LASSO_ALPHA).fit(rows.where(~F.col("holdout")))
+    model = models.lasso_for(FINAL_LASSO_ALPHA, len(names)).fit(rows.where(~F.col("holdout")))
     return models.rank_coefficients(models.coefficient_table(spark, model, names))
 
 
@@ -138,7 +139,8 @@ def training_rows(rows: DataFrame, k: int) -> DataFrame:
 
 
 def lasso_search(training: DataFrame) -> list[tuple[float, float, float]]:
-    estimator = models.lasso()
+    width = training.select(F.size("features")).first()[0]
+    estimator = models.lasso_for(LASSO_ALPHAS[0], width)
     grid = ParamGridBuilder().addGrid(estimator.regParam, LASSO_ALPHAS).build()
     means, stds = models.cross_validate(estimator, grid, training, CV_FOLDS, CV_PARALLELISM)
     return [(float(alpha), float(m), float(s)) for alpha, m, s in zip(LASSO_ALPHAS, means, stds)]
