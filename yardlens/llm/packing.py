@@ -29,7 +29,6 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 ROUNDS = 60
 STEP = 0.02
-ROWS_PER_BUCKET = 20_000
 
 # Split pattern that the byte-level vocabulary was made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,19 +47,21 @@ def _cutter(vocabulary: bytes, length: int, end_id: int):
         encoding = _encoding(vocabulary)
         for whole in batches:
             for batch in text_chunks(whole, "text"):
-                rows: list[tuple[int | None, int, int, int, int]] = []
-                for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                rows: list[tuple[int, int, int, int, int]] = []
+                for row, text in enumerate(batch.column("text").to_pylist()):
                     ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
                     first = (len(ids) - 1) % length + 1
                     cuts = [0, *range(first, len(ids) + 1, length)]
                     rows += [
-                        (doc, k, start, end - start, zlib.crc32(ids[start:end].tobytes()))
+                        (row, k, start, end - start, zlib.crc32(ids[start:end].tobytes()))
                         for k, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
                     ]
-                columns = zip(*rows, strict=True)
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+                columns = [np.array(column) for column in zip(*rows, strict=True)]
+                owner = batch.select(["doc_id", "run", "at"]).take(pa.array(columns[0]))
+                types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"]
+                    [*owner.columns, *(pa.array(c, t) for c, t in zip(columns[1:], types, strict=True))],
+                    ["doc_id", "run", "at", "piece", "start", "length", "ids_crc32"],
                 )
 
     return run
@@ -186,16 +187,27 @@ def pack_documents(
     then ``end_id``; strings that look like special tokens are ordinary text. Only
     documents longer than a sequence are cut. Returns a row per piece: ``doc_id``,
     ``piece``, ``start``, ``length``, ``ids_crc32`` (of the little-endian 32-bit ids),
-    ``sequence_id`` and ``offset``. Null and empty texts are ``end_id`` alone; repeated
+    ``sequence_id``, ``offset`` and ``progress``, how far through the input (0 to 1) the
+    piece was read. Pieces of each length are used in the order they are read, so
+    sequences sorted by progress keep the mix of an ordered input. Null and empty texts are ``end_id`` alone; repeated
     rows are packed as often as they occur.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
     with open(vocabulary_file, "rb") as file:
         vocabulary = file.read()
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # Where a row was read: its file, the split of the file, and its place there.
+    file = F.substring_index(F.input_file_name(), "/", -1)
+    run = F.format_string("%s %015d %010d", file, F.input_file_block_start(), F.spark_partition_id())
+    texts = documents.select(
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.col(text_col).alias("text"),
+        run.alias("run"),
+        F.monotonically_increasing_id().alias("at"),
+    )
     pieces = texts.mapInArrow(
-        _cutter(vocabulary, length, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long"
+        _cutter(vocabulary, length, end_id),
+        "doc_id long, run string, at long, piece int, start long, length long, ids_crc32 long",
     ).checkpoint()
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     counts = np.zeros(length + 1, np.int64)
@@ -203,14 +215,14 @@ def pack_documents(
     places = spark.createDataFrame(
         _places(plan_sequences(counts, length)), "size int, first long, end long, each long, sequence long, place long"
     )
-    # Pieces of a common length are numbered in buckets, so that no task holds them all.
-    buckets = -(-int(counts.max()) // ROWS_PER_BUCKET)
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(max(buckets, 1))))
-    before = dealt.groupBy("length", "bucket").count().select(
-        "length", "bucket", (F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")).alias("before")
+    # Pieces of a common length are numbered run by run, so that no task holds them all.
+    before = pieces.groupBy("length", "run").count().select(
+        "length", "run",
+        (F.sum("count").over(Window.partitionBy("length").orderBy("run")) - F.col("count")).alias("before"),
+        F.sum("count").over(Window.partitionBy("length")).alias("total"),
     )
-    row = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("doc_id", "piece", "ids_crc32")) - 1
-    numbered = dealt.withColumn("row", row).join(before, ["length", "bucket"]).withColumn("number", F.col("row") + F.col("before"))
+    row = F.row_number().over(Window.partitionBy("length", "run").orderBy("at", "piece")) - 1
+    numbered = pieces.withColumn("row", row).join(before, ["length", "run"]).withColumn("number", F.col("row") + F.col("before"))
     inside = F.col("number") - F.col("first")
     return numbered.join(
         F.broadcast(places), (F.col("length") == F.col("size")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end"))
@@ -218,10 +230,15 @@ def pack_documents(
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("sequence") + F.floor(inside / F.col("each"))).alias("sequence_id"),
         (F.col("place") + inside % F.col("each") * F.col("length")).alias("offset"),
+        (F.col("number") / F.col("total")).alias("progress"),
     )
 
 
+def default_vocabulary() -> str:
+    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table packed with the vocabulary in ``TOKENIZER_DIR``."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), vocabulary)
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), default_vocabulary())
