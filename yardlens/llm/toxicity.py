@@ -50,6 +50,10 @@ def ngram_features(raw: np.ndarray) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
+def _distinct_features(text: str) -> np.ndarray:
+    return np.unique(ngram_features(np.frombuffer(text.encode(), np.uint8)))
+
+
 @dataclass
 class ToxicityModel:
     """Weight of each feature's presence, and the intercept."""
@@ -74,17 +78,17 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray, rounds: int = 120, penalty
     toxic = np.asarray(toxic, float)
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0 if len(toxic) == 0 else float(8 * toxic[0] - 4))
-    rows = [np.unique(ngram_features(np.frombuffer(text.encode(), np.uint8))) for text in texts]
-    sizes = np.array([len(r) for r in rows])
-    features = np.concatenate(rows)
-    owner = np.repeat(np.arange(len(rows)), sizes)
     width = 1 << BITS
-    in_toxic = np.bincount(features, toxic[owner], width)
-    in_clean = np.bincount(features, 1 - toxic[owner], width)
+    totals = np.zeros((2, width))
+    for text, label in zip(texts, toxic.astype(int), strict=True):
+        totals[label, _distinct_features(text)] += 1
+    in_clean, in_toxic = totals
     ratio = np.log((in_toxic + 1) / (toxic.sum() + 2)) - np.log((in_clean + 1) / (len(toxic) - toxic.sum() + 2))
     ratio[(in_toxic + in_clean < MIN_TEXTS) | (np.abs(ratio) < MIN_RATIO)] = 0
-    useful = ratio[features] != 0
-    features, owner = features[useful], owner[useful]
+    # Features are made again rather than kept: few of them are useful.
+    rows = [found[ratio[found] != 0] for found in map(_distinct_features, texts)]
+    features = np.concatenate(rows)
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     scaled = ratio[features]
     # Both classes weigh the same, however rare toxic texts are. Adam on the full sample.
     weight = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (len(toxic) - toxic.sum()))
