@@ -23,7 +23,7 @@ BLOCK_CHARS = 50_000
 SLOTS_PER_SOURCE = 50
 # Default weights flatten the sources' sizes by this power.
 EXPONENT = 0.5
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 # Largest schedule, in values, that is sent to every executor; beyond it the planner joins.
 BROADCAST_VALUES = 1_000_000
 
