@@ -304,3 +304,7 @@ def test_split_depends_only_on_day_copy_and_seed(spark):
     for fold in range(5):
         assert abs(sum(f == fold for _, f in a.values()) / len(a) - 0.16) < 0.02
     assert all((f is None) == h for h, f in a.values())
+    # Two copies of a day share a training fold as often as chance: 5 * 0.16 ** 2.
+    days = {day for day, _ in a}
+    together = sum(a[day, 1] == a[day, 2] and not a[day, 1][0] for day in days) / len(days)
+    assert abs(together - 0.128) < 0.03

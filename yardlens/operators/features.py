@@ -110,22 +110,23 @@ def replicate_rows(rows: DataFrame, k: int) -> DataFrame:
 
 
 # Irrational steps of the low-discrepancy split: the golden-ratio conjugate per
-# day, sqrt(3) - 1 per copy and sqrt(2) - 1 per unit of seed.
+# day and sqrt(2) - 1 per unit of seed.
 DAY_STEP = 0.6180339887498949
-COPY_STEP = 0.7320508075688772
 SEED_STEP = 0.41421356237309515
 
 
 def split_position(seed: int, day: str = "Date", copy: str | None = "copy") -> Column:
     """A number in [0, 1) per row from its day, its copy number and the seed alone.
 
-    Consecutive days step by the golden-ratio conjugate (a Weyl sequence), so
-    any run of days fills [0, 1) evenly: holdout and fold shares stay within a
-    fraction of a point of their targets instead of wandering like a hash.
+    Consecutive days move by an irrational step (a Weyl sequence), so any run of
+    days fills [0, 1) evenly: holdout and fold shares stay within a fraction of a
+    point of their targets instead of wandering like a hash. Each copy number has
+    a step of its own, so copies of a day share a fold only as often as by chance.
     """
-    x = F.lit(seed * SEED_STEP) + F.datediff(F.col(day), F.lit("1970-01-01").cast("date")).cast("double") * F.lit(DAY_STEP)
+    step = F.lit(DAY_STEP)
     if copy is not None:
-        x = x + (F.col(copy) - 1).cast("double") * F.lit(COPY_STEP)
+        step = step * F.sqrt(F.col(copy) * F.col(copy) + 1)
+    x = F.lit(seed * SEED_STEP) + F.datediff(F.col(day), F.lit("1970-01-01").cast("date")).cast("double") * step
     return x - F.floor(x)
 
 

@@ -249,8 +249,3 @@ def presence_wide(
     wide = keyed.groupBy("Date", target).pivot("slot", list(slots.values())).agg(F.first("value"))
     filled = [F.coalesce(F.col(slots[f]), F.lit(0)).alias(name) for f, name in zip(features, names)]
     return wide.select("Date", *filled, target)
-
-
-def quoted(name: str) -> str:
-    """A column reference that takes ``name`` literally (dots, spaces and backticks included)."""
-    return "`" + name.replace("`", "``") + "`"

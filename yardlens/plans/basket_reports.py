@@ -82,9 +82,9 @@ def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.enrich_lines(lines, affinity.part_totals(lines))
 
 
-def affinity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def affinity_report(spark: SparkSession, data_dir: str, include_zero: bool = True) -> DataFrame:
     lines = inputs.named_lines(spark, data_dir)
-    directed = baskets.directed_pairs(baskets.pair_counts(lines))
+    directed = baskets.directed_pairs(baskets.pair_counts(lines, include_zero))
     return affinity.pair_affinity_report(directed, affinity.part_totals(lines))
 
 
@@ -95,7 +95,7 @@ def pair_affinity_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def part_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per part name, the five names most often sold with it."""
-    return affinity.part_top_partners(affinity_report(spark, data_dir))
+    return affinity.part_top_partners(affinity_report(spark, data_dir, include_zero=False))
 
 
 def part_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:

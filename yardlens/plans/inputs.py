@@ -13,9 +13,8 @@ def named_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_lines(read_sale_lines(spark, data_dir), read_parts(spark, data_dir))
 
 
-def daily_sales(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
-    table = sales.daily_sales(read_sale_lines(spark, data_dir), read_parts(spark, data_dir))
-    return table if ordered else table.select("Date", "TotalPartsSold", "TotalPrice")
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.daily_sales(read_sale_lines(spark, data_dir), read_parts(spark, data_dir))
 
 
 def vehicle_stays(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:

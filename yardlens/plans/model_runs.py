@@ -69,7 +69,7 @@ TRAINING_PARTITIONS = 2
 def materialised(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Checkpoint a small table to the shared folder and keep it cached for repeated fits."""
     checkpoint_root(df.sparkSession)
-    return df.coalesce(partitions).checkpoint(eager=True).cache()
+    return df.repartition(partitions).checkpoint(eager=True).cache()
 
 
 def split_rows(rows: DataFrame, k: int, by_copy: bool = True) -> DataFrame:

@@ -290,8 +290,8 @@ rows AS (SELECT DISTINCT Date FROM pruned),
 copies AS (SELECT Date, CAST(c AS INTEGER) AS copy FROM rows, range(1, 3) t(c)),
 x AS (
   SELECT Date, copy,
-         42 * 0.41421356237309515::DOUBLE + CAST(Date - DATE '1970-01-01' AS DOUBLE) * 0.6180339887498949::DOUBLE
-         + CAST(copy - 1 AS DOUBLE) * 0.7320508075688772::DOUBLE AS x
+         42 * 0.41421356237309515::DOUBLE + CAST(Date - DATE '1970-01-01' AS DOUBLE) 
+         * (0.6180339887498949::DOUBLE * sqrt(CAST(copy * copy + 1 AS DOUBLE))) AS x
   FROM copies),
 u AS (SELECT Date, copy, x - floor(x) AS u FROM x)
 SELECT Date, copy, u < 0.2 AS holdout,

@@ -11,7 +11,7 @@ from yardlens.sources.tables import read_parts, read_sale_lines
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trading day: non-fee lines with a quantity and the sum of their unit prices, by date."""
-    return inputs.daily_sales(spark, data_dir, ordered=True).select("Date", "TotalPartsSold", "TotalPrice")
+    return inputs.daily_sales(spark, data_dir).select("Date", "TotalPartsSold", "TotalPrice")
 
 
 def pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
