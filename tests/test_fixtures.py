@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import frames
 from frames import d
-from yardlens.operators import affinity, baskets, features, models, presence, sales, stays
+from yardlens.operators import affinity, baskets, features, lasso, presence, sales, stays
 
 
 def by(df, *keys):
@@ -286,8 +286,8 @@ def test_standardised_lasso_matches_the_closed_form(spark):
     std = p.agg(F.stddev_pop("value")).first()[0]
     assert std == pytest.approx(2.808717, abs=1e-6)
     design = features.assemble_features(features.standardize_features(p), p, "TotalPartsSold")
-    model = models.lasso(5.0).fit(models.with_vectors(design))
-    assert model.coefficients[0] == pytest.approx(23.542099, abs=1e-5)
+    model = lasso.fit_lasso(design, [5.0]).first()
+    assert model["weights"][0] == pytest.approx(23.542099, abs=1e-5)
 
 
 def test_split_depends_only_on_day_copy_and_seed(spark):

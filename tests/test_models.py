@@ -5,9 +5,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 
-from yardlens.operators import features, models
+from yardlens.operators import features, lasso, models
+from yardlens.plans import model_runs
 
 
 def lasso_objective(X, y, w, b, alpha):
@@ -51,13 +54,50 @@ def test_lasso_reaches_the_minimum_of_its_objective(spark):
     X = (X - X.mean(0)) / X.std(0)
     y = 30 + X[:, 0] * 5 - X[:, 3] * 2 + rng.normal(size=n)
     alpha = 0.05
-    model = models.precise_lasso(alpha, p).fit(models.with_vectors(design(spark, X, y)))
+    model = lasso.fit_lasso(design(spark, X, y), [alpha]).first()
     w_ref, b_ref = coordinate_descent(X, y, alpha)
-    ours = lasso_objective(X, y, model.coefficients.toArray(), model.intercept, alpha)
+    ours = lasso_objective(X, y, np.array(model["weights"]), model["intercept"], alpha)
     best = lasso_objective(X, y, w_ref, b_ref, alpha)
     assert ours <= best * (1 + 1e-6)
 
 
+def test_lasso_with_more_features_than_rows_and_weighted_rows(spark):
+    rng = np.random.default_rng(11)
+    n, p = 40, 90
+    X = rng.normal(size=(n, p))
+    X[:, -1] = X[:, 0]
+    y = 10 + 3 * X[:, 0] - X[:, 5] + 0.1 * rng.normal(size=n)
+    copies = rng.integers(1, 4, n)
+    rows = design(spark, X, y)
+    weights = spark.createDataFrame([(r["Date"], int(c)) for r, c in zip(rows.collect(), copies)], "Date date, copies int")
+    found = lasso.fit_lasso(rows.join(weights, "Date"), [0.01, 1.0, 1e6], weight="copies").collect()
+    assert [m["alpha"] for m in found] == [0.01, 1.0, 1e6]
+    Xr, yr = np.repeat(X, copies, 0), np.repeat(y, copies)
+    for m in found:
+        assert m["gap"] <= lasso.GAP
+        w_ref, b_ref = coordinate_descent(Xr, yr, m["alpha"])
+        ours = lasso_objective(Xr, yr, np.array(m["weights"]), m["intercept"], m["alpha"])
+        assert ours <= lasso_objective(Xr, yr, w_ref, b_ref, m["alpha"]) * (1 + 1e-6)
+    assert not any(found[2]["weights"]) and found[2]["intercept"] == pytest.approx(yr.mean())
+
+
+def test_lasso_search_scores_folds_of_copies(spark):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(60, 4))
+    y = 20 + 4 * X[:, 0] + rng.normal(size=60)
+    rows = design(spark, X, y)
+    found = {(k, a): (m, s) for k, a, m, s in model_runs.lasso_search(rows, [2, 3])}
+    assert len(found) == 2 * len(model_runs.LASSO_ALPHAS)
+    # Fit fold by fold on the written-out copies.
+    copies = model_runs.placed_copies(rows, 3).where(~F.col("holdout")).join(rows, "Date").toPandas()
+    scores = []
+    for fold in range(5):
+        train, test = copies[copies.fold != fold], copies[copies.fold == fold]
+        w, b = coordinate_descent(np.stack(train.features), train.label.to_numpy(), 0.1)
+        scores.append(-np.mean(np.abs(np.stack(test.features) @ w + b - test.label) / np.abs(test.label)))
+    assert found[3, 0.1] == pytest.approx((np.mean(scores), np.std(scores)), rel=1e-3)
+
+
 def planted(spark, n=400):
     random.seed(3)
     rows = []
@@ -90,16 +130,14 @@ def test_neg_mape_is_a_negative_fraction(spark):
 
 def test_cross_validation_reports_mean_and_population_std(spark):
     rows = planted(spark, 300).where(~F.col("holdout"))
-    estimator = models.lasso()
-    from pyspark.ml.tuning import ParamGridBuilder
-
+    estimator = LinearRegression(featuresCol=models.FEATURES, labelCol="label")
     grid = ParamGridBuilder().addGrid(estimator.regParam, [0.01, 10.0]).build()
     means, stds = models.cross_validate(estimator, grid, rows, 5, 2)
     assert len(means) == 2 and all(m <= 0 for m in means) and all(s >= 0 for s in stds)
     # Refit fold by fold and compare.
     scores = []
     for fold in range(5):
-        m = models.lasso(0.01).fit(rows.where(F.col("fold") != fold))
+        m = estimator.copy({estimator.regParam: 0.01}).fit(rows.where(F.col("fold") != fold))
         scores.append(models.NegMAPEEvaluator().evaluate(m.transform(rows.where(F.col("fold") == fold))))
     assert means[0] == pytest.approx(np.mean(scores), rel=1e-6)
     assert stds[0] == pytest.approx(np.std(scores), rel=1e-4, abs=1e-9)

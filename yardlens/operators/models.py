@@ -1,21 +1,16 @@
 """Regression models of daily sales on presence features, with MLlib.
 
 Design rows arrive as ``Date, features ARRAY<DOUBLE>, label`` and are turned
-into dense vectors on the executors. Fits, predictions and scores are MLlib
+into dense vectors on the executors. Tree fits, predictions and scores are MLlib
 jobs; only coefficients, tuning metrics and feature names (bounded by the
-vehicle-type catalogue) reach the driver.
-
-LASSO minimises ``(1/2n)·RSS + alpha·‖w‖₁`` on features that are already
-standardised, so MLlib's own rescaling is switched off
-(``standardization=False``); otherwise the penalty would change with each
-training subset.
+vehicle-type catalogue) reach the driver. LASSO has a module of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,49 +57,6 @@ def neg_mape(scored: DataFrame, label: str = "label", prediction: str = "predict
     return scored.agg((-F.avg(ape(label, prediction))).alias("score"))
 
 
-# The normal-equation solver aggregates the Gram matrix in one pass and then
-# iterates on the driver; MLlib allows it up to this many features.
-NORMAL_SOLVER_MAX_FEATURES = 4096
-
-
-def lasso(alpha: float = 0.01, max_iter: int = 1000, tol: float = 1e-10, solver: str = "l-bfgs") -> LinearRegression:
-    """L1-penalised least squares with an intercept on pre-scaled features."""
-    return LinearRegression(
-        featuresCol=FEATURES,
-        labelCol="label",
-        regParam=float(alpha),
-        elasticNetParam=1.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        solver=solver,
-    )
-
-
-def lasso_for(alpha: float, n_features: int, max_iter: int = 1000, tol: float = 1e-10) -> LinearRegression:
-    """LASSO with the solver that suits the width of the design.
-
-    Up to ``NORMAL_SOLVER_MAX_FEATURES`` features one distributed pass builds the
-    Gram matrix and the iterations run on it, so a fit is a couple of Spark jobs
-    instead of one job per iteration; wider designs use the distributed solver.
-    """
-    solver = "normal" if n_features <= NORMAL_SOLVER_MAX_FEATURES else "l-bfgs"
-    return lasso(alpha, max_iter=max_iter, tol=tol, solver=solver)
-
-
-def precise_lasso(alpha: float, n_features: int) -> LinearRegression:
-    """A LASSO fit run close to the minimum of its objective, for reported coefficients.
-
-    With up to ``NORMAL_SOLVER_MAX_FEATURES`` features the Gram matrix is built in
-    one distributed pass and the quasi-Newton iterations run on it, so many
-    iterations are cheap; beyond that the distributed solver gets a larger budget.
-    """
-    if n_features <= NORMAL_SOLVER_MAX_FEATURES:
-        return lasso(alpha, max_iter=50000, tol=1e-14, solver="normal")
-    return lasso(alpha, max_iter=5000, tol=1e-12)
-
-
 def random_forest(
     num_trees: int = 200, max_depth: int = 10, min_leaf: int = 4, seed: int = SEED
 ) -> RandomForestRegressor:
@@ -137,11 +89,11 @@ def gradient_boosting(
 
 
 def coefficient_table(spark: SparkSession, model, names: list[str]) -> DataFrame:
-    """A fitted linear model's weights by feature name, plus its ``(intercept)``."""
-    weights = model.coefficients.toArray().tolist()
+    """The weights by feature name of a row with ``weights`` and ``intercept``, plus its ``(intercept)``."""
+    weights = model["weights"]
     if len(weights) != len(names):
         raise ValueError(f"model has {len(weights)} weights for {len(names)} feature names")
-    rows = [(name, float(w)) for name, w in zip(names, weights)] + [("(intercept)", float(model.intercept))]
+    rows = [(name, float(w)) for name, w in zip(names, weights)] + [("(intercept)", float(model["intercept"]))]
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("Coefficient", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 

@@ -8,14 +8,14 @@ presence pipeline.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardlens.operators import features, models
+from yardlens.operators import features, lasso, models
 from yardlens.plans import feature_tables
 from yardlens.session import checkpoint_root, new_work_dir
 from yardlens.sources.csv_io import write_csv_report
@@ -93,25 +93,39 @@ def design(spark: SparkSession, data_dir: str, target: str, quantile: float | No
 def lasso_fit(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:
     """LASSO of daily parts sold on all standardised design rows: one weight per feature and the intercept."""
     rows, names = design(spark, data_dir, "TotalPartsSold", 0.1)
-    model = models.precise_lasso(alpha, len(names)).fit(models.with_vectors(rows))
-    return models.coefficient_table(spark, model, names)
+    return models.coefficient_table(spark, lasso.fit_lasso(rows, [alpha]).first(), names)
+
+
+def final_lasso(rows: DataFrame, copies: DataFrame) -> DataFrame:
+    """The final LASSO model, fitted on the training copies of the design rows."""
+    training = copies.where(~F.col("holdout")).groupBy("Date").agg(F.count(F.lit(1)).alias("copies"))
+    return lasso.fit_lasso(rows.join(training, "Date"), [FINAL_LASSO_ALPHA], weight="copies")
 
 
 def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final LASSO (alpha 0.001) on the training copies, applied to the held-out copies."""
-    design_rows, names = design(spark, data_dir, "TotalPartsSold", 0.1)
-    rows = split_rows(design_rows, 4)
-    model = models.lasso_for(FINAL_LASSO_ALPHA, len(names)).fit(rows.where(~F.col("holdout")))
-    scored = model.transform(rows.where(F.col("holdout")))
-    return scored.select("Date", "copy", "label", "prediction")
+    rows, _ = design(spark, data_dir, "TotalPartsSold", 0.1)
+    copies = placed_copies(rows, 4)
+    predicted = rows.crossJoin(F.broadcast(final_lasso(rows, copies))).select(
+        "Date", "label", lasso.linear_prediction().alias("prediction")
+    )
+    return copies.where("holdout").join(predicted, "Date").select("Date", "copy", "label", "prediction")
 
 
-def coefficient_report(spark: SparkSession, data_dir: str, target: str = "TotalPartsSold") -> DataFrame:
-    """Final LASSO coefficients per year-model, ranked largest first and listed worst first."""
-    design_rows, names = design(spark, data_dir, target, 0.1)
-    rows = split_rows(design_rows, 4)
-    model = models.lasso_for(FINAL_LASSO_ALPHA, len(names)).fit(rows.where(~F.col("holdout")))
-    return models.rank_coefficients(models.coefficient_table(spark, model, names))
+def coefficient_report(
+    spark: SparkSession, data_dir: str, target: str = "TotalPartsSold", out_dir: str | None = None
+) -> DataFrame:
+    """Final LASSO coefficients per year-model, ranked largest first, listed worst first, written as CSV."""
+    rows, names = design(spark, data_dir, target, 0.1)
+    model = final_lasso(rows, placed_copies(rows, 4)).first()
+    report = models.rank_coefficients(models.coefficient_table(spark, model, names))
+    write_csv_report(report, results_dir(spark, out_dir, f"{target}_LASSO_Coefficients"))
+    return report
+
+
+def coefficient_report_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked final LASSO coefficients for the daily sum of unit prices."""
+    return coefficient_report(spark, data_dir, "TotalPrice")
 
 
 def held_out_days(rows: DataFrame) -> DataFrame:
@@ -138,12 +152,34 @@ def training_rows(rows: DataFrame, k: int) -> DataFrame:
     return materialised(split_rows(rows, k).where(~F.col("holdout")))
 
 
-def lasso_search(training: DataFrame) -> list[tuple[float, float, float]]:
-    width = training.select(F.size("features")).first()[0]
-    estimator = models.lasso_for(LASSO_ALPHAS[0], width)
-    grid = ParamGridBuilder().addGrid(estimator.regParam, LASSO_ALPHAS).build()
-    means, stds = models.cross_validate(estimator, grid, training, CV_FOLDS, CV_PARALLELISM)
-    return [(float(alpha), float(m), float(s)) for alpha, m, s in zip(LASSO_ALPHAS, means, stds)]
+def placed_copies(rows: DataFrame, k: int) -> DataFrame:
+    """``Date, copy, holdout, fold`` of ``k`` copies of each day."""
+    return features.train_test_split(features.replicate_rows(rows.select("Date"), k), feature_tables.SPLIT_SEED)
+
+
+def fold_weights(rows: DataFrame, k: int) -> DataFrame:
+    """For each day and left-out fold, how many of its ``k`` copies train and how many test."""
+    folds = F.explode(F.sequence(F.lit(0), F.lit(CV_FOLDS - 1))).alias("left_out")
+    copies = placed_copies(rows, k).where(~F.col("holdout")).select("Date", "fold", folds)
+    tests = F.count_if(F.col("fold") == F.col("left_out"))
+    return copies.groupBy("Date", "left_out").agg((F.count("fold") - tests).alias("training"), tests.alias("testing"))
+
+
+def lasso_search(rows: DataFrame, multipliers: list[int]) -> list[tuple[int, float, float, float]]:
+    """Cross-validated score of every penalty: ``multiplier, alpha, mean, std``.
+
+    Copies of a day are equal rows, so a day counts as often as it has copies. All
+    multipliers and folds are fitted side by side.
+    """
+    days = [fold_weights(rows, k).withColumn("multiplier", F.lit(k)) for k in multipliers]
+    weighted = rows.join(functools.reduce(DataFrame.union, days), "Date")
+    fit = ["multiplier", "left_out"]
+    fitted = lasso.fit_lasso(weighted.where("training > 0"), LASSO_ALPHAS, fit, "training")
+    tested = weighted.where("testing > 0").join(fitted, fit).withColumn("prediction", lasso.linear_prediction())
+    error = F.sum(models.ape() * F.col("testing")) / F.sum("testing")
+    scores = tested.groupBy("alpha", *fit).agg((-error).alias("score"))
+    summary = scores.groupBy("multiplier", "alpha").agg(F.avg("score"), F.stddev_pop("score"))
+    return [tuple(r) for r in summary.orderBy("multiplier", "alpha").collect()]
 
 
 LASSO_RESULTS = T.StructType(
@@ -164,8 +200,8 @@ def results_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def lasso_single_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five-fold LASSO penalty search for the unit-price target, pruning 0.1, multiplier 2."""
-    training = training_rows(design(spark, data_dir, "TotalPrice", 0.1)[0], 2)
-    rows = lasso_search(training)
+    found = lasso_search(design(spark, data_dir, "TotalPrice", 0.1)[0], [2])
+    rows = [(alpha, mean, std) for _, alpha, mean, std in found]
     schema = "alpha double, mean_test_score double, std_test_score double"
     result = spark.createDataFrame(rows, schema)
     write_csv_report(result, results_dir(spark, out_dir, "TotalPrice_0.1_2_LASSO_Results"))
@@ -180,10 +216,9 @@ def lasso_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         presence = feature_tables.model_presence(spark, data_dir, target)
         for quantile in LASSO_QUANTILES:
             scaled = materialised(feature_tables.scaled_rows(presence, target, quantile)[0])
+            searched = lasso_search(scaled, MULTIPLIERS)
             for k in MULTIPLIERS:
-                training = training_rows(scaled, k)
-                found = [(target, quantile, k, a, m, s) for a, m, s in lasso_search(training)]
-                training.unpersist()
+                found = [(target, quantile, *row) for row in searched if row[0] == k]
                 part = spark.createDataFrame(found, LASSO_RESULTS)
                 write_csv_report(
                     part.select("alpha", "mean_test_score", "std_test_score"), f"{root}/{target}_{quantile}_{k}_LASSO_Results"
