@@ -39,6 +39,15 @@ def test_csv_report_round_trip_keeps_awkward_names(spark, tmp_path):
     assert sorted(back.collect(), key=lambda r: r["Rank"]) == sorted(df.collect(), key=lambda r: r["Rank"])
 
 
+def test_csv_report_keeps_line_breaks_backslashes_and_empty_text(spark, tmp_path):
+    # Part names made up for the test.
+    names = ["TWO\nLINES", "\r\n", "", None, "C:\\new", "\\N", "\\", "\\\n\\n", 'ends with "\\"', '"', " "]
+    df = spark.createDataFrame(list(enumerate(names)), "id int, PartName string")
+    path = write_csv_report(df.coalesce(1), str(tmp_path / "report"))
+    assert sum(len(p.read_text().splitlines()) for p in Path(path).glob("*.csv")) == len(names) + 1
+    assert dict(map(tuple, read_csv_report(spark, path, df.schema).collect())) == dict(enumerate(names))
+
+
 def test_csv_report_refuses_to_replace_a_folder(spark, tmp_path):
     df = spark.createDataFrame([(1, ["A"], 1)], REPORT)
     path = write_csv_report(df, str(tmp_path / "report"))

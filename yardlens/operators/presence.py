@@ -204,9 +204,6 @@ def sales_vs_yard_daily(stays: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-MAX_WIDE_COLUMNS = 10000
-
-
 def wide_column_names(features: list[str], reserved: list[str], on_case_collision: str = "suffix") -> list[str]:
     """Column names for the vehicle types, distinct under Spark's case-insensitive resolution.
 
@@ -239,13 +236,9 @@ def presence_wide(
     """
     if features is None:
         features = sorted(r["feature"] for r in presence.select("feature").distinct().collect())
-    if len(features) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{len(features)} vehicle types exceed the wide-matrix limit of {MAX_WIDE_COLUMNS}")
     names = wide_column_names(features, ["Date", target], on_case_collision)
-    slots = {feature: f"c{i}" for i, feature in enumerate(features)}
-    keyed = presence.withColumn(
-        "slot", F.element_at(F.create_map(*[x for f, c in slots.items() for x in (F.lit(f), F.lit(c))]), F.col("feature"))
-    )
-    wide = keyed.groupBy("Date", target).pivot("slot", list(slots.values())).agg(F.first("value"))
-    filled = [F.coalesce(F.col(slots[f]), F.lit(0)).alias(name) for f, name in zip(features, names)]
+    wide = presence.groupBy("Date", target).pivot("feature", features).agg(F.first("value"))
+    # The pivot puts the types in the given order; they are named by place, since names may differ only by case.
+    wide = wide.toDF("Date", target, *[f"c{i}" for i in range(len(features))])
+    filled = [F.coalesce(F.col(f"c{i}"), F.lit(0)).alias(name) for i, name in enumerate(names)]
     return wide.select("Date", *filled, target)

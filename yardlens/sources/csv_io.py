@@ -3,13 +3,16 @@
 Reports are written with one header row and no row-number column, and
 leading or trailing spaces inside values are kept (part names differ by them). Array
 columns are written as JSON text, so names holding commas, quotes or
-non-ASCII characters survive the round trip; ``read_csv_report`` parses them
-back with the declared schema.
+non-ASCII characters survive the round trip. In text columns a line break is written as
+``\\n`` or ``\\r``, a backslash as two, and null as ``\\N``, so each record is one line and
+null differs from empty text; ``read_csv_report`` undoes all this with the declared schema.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,12 +40,38 @@ def read_daily_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def csv_ready(df: DataFrame) -> DataFrame:
-    """Turn array and struct columns into JSON text; other columns are left as they are."""
+NULL_TEXT = r"\N"
+LINE_BREAKS = {"\n": r"\n", "\r": r"\r"}
+
+
+def one_line(text: Column) -> Column:
+    """Text without line breaks, from which ``original_text`` restores the value."""
+    out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, code in LINE_BREAKS.items():
+        out = F.replace(out, F.lit(char), F.lit(code))
+    return F.coalesce(out, F.lit(NULL_TEXT))
+
+
+def original_text(text: Column) -> Column:
+    def with_breaks(piece: Column) -> Column:
+        for char, code in LINE_BREAKS.items():
+            piece = F.replace(piece, F.lit(code), F.lit(char))
+        return piece
+
+    # Between doubled backslashes, a single one always starts a code.
+    decoded = F.array_join(F.transform(F.split(text, r"\\\\"), with_breaks), "\\")
+    # The reader gives empty text as null.
+    return F.when(text.isNull(), "").when(text != NULL_TEXT, F.when(text.contains("\\"), decoded).otherwise(text))
+
+
+def csv_ready(df: DataFrame, as_is: Collection[str] = ()) -> DataFrame:
+    """Turn array and struct columns into JSON text and text into single lines, except columns ``as_is``."""
     cols = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
             cols.append(F.to_json(F.col(field.name)).alias(field.name))
+        elif isinstance(field.dataType, T.StringType) and field.name not in as_is:
+            cols.append(one_line(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
@@ -51,9 +80,10 @@ def csv_ready(df: DataFrame) -> DataFrame:
 def write_csv_report(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as header CSV into a new folder ``path`` (an existing folder is an error)."""
     writer = (
-        csv_ready(df)
+        csv_ready(df, partition_by or ())
         .write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -74,6 +104,7 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -83,6 +114,8 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     for f in schema.fields:
         if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)):
             cols.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(original_text(F.col(f.name)).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return raw.select(*cols)
