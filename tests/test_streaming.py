@@ -109,6 +109,31 @@ def test_pos_lines_stream_writes_each_line_once(spark, sf_small, tmp_path, stage
     assert_same(got, expected)
 
 
+def test_lines_first_seen_months_late_still_count(spark, sf_small, tmp_path):
+    lines, parts = read_sale_lines(spark, sf_small), read_parts(spark, sf_small)
+    # The oldest lines arrive last.
+    chunks = stage_chunks(lines.withColumn("arrival", -F.unix_date(F.to_date("CreDtTm"))), "arrival", str(tmp_path / "staged"), 2)
+    out = str(tmp_path)
+
+    def start(source):
+        jobs.part_totals_stream(spark, line_stream(spark, source), parts, f"{out}/totals", f"{out}/totals_state")
+        jobs.basket_counts_stream(spark, line_stream(spark, source), parts, f"{out}/baskets", f"{out}/baskets_state")
+
+    run_in_two_sessions(spark, tmp_path, start, chunks)
+    named = baskets.basket_lines(lines.where("CreDtTm is not null"), parts)
+    assert_same(jobs.read_part_totals(spark, f"{out}/totals"), affinity.part_totals(named))
+    assert_same(jobs.read_basket_counts(spark, f"{out}/baskets"), baskets.basket_counts(named))
+
+
+def test_an_uncommitted_attempt_is_not_read(spark, tmp_path):
+    log = str(tmp_path / "log")
+    batch = spark.createDataFrame([("HOOD", 3), ("SEAT", 1)], "PartName string, PartCount int")
+    # What a crash leaves behind: part of the batch, without a commit record.
+    batch.limit(1).write.parquet(f"{log}/rows/batch_id=0/attempt=a0")
+    jobs.append_batch(batch, 0, log)
+    assert sorted(tuple(r) for r in jobs.latest_rows(jobs.committed_log(spark, log), ["PartName"]).collect()) == [("HOOD", 3), ("SEAT", 1)]
+
+
 def test_vehicle_stays_stream_refills_from_the_final_mean(spark, sf_small, tmp_path):
     vehicles = read_vehicles(spark, sf_small)
     chunks = stage_chunks(vehicles, "VehicleRno", str(tmp_path / "staged"))

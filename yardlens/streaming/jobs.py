@@ -5,25 +5,23 @@ stopped job restarts where it left off. Results are written so that a
 restart can neither lose nor double a row:
 
 - aggregates run in update mode; each micro-batch appends its changed rows,
-  tagged with the batch id, to an update log, and readers take the latest row
-  per key. A batch replayed after a failure writes identical rows, so nothing
-  is ever deleted or overwritten;
+  tagged with the batch id, to an update log and then a commit record. Readers
+  take the latest committed row per key, so a half-written batch is never seen
+  and nothing is ever deleted or overwritten;
 - row streams use the file sink, whose commit log gives exactly-once files.
 
-Repeated lines are dropped by a watermarked de-duplication: state is kept
-for ``lateness`` past the newest line time seen, which also bounds how late a
-register upload may arrive (the yard's registers upload within 20 days).
+Repeated lines are dropped by their line key. Daily sales forget keys once lines are
+``LATENESS`` old, which also bounds how late an upload may arrive (the yard's registers
+upload within 20 days). The other tables accept lines of any age, so their state keeps
+every line key; run them with Spark's RocksDB state store, which holds state on disk.
 """
 
 from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from yardlens.operators.sales import GATE_FEE_PART
 from yardlens.operators.stays import vehicle_stays
@@ -51,31 +49,39 @@ def with_event_time(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return lines.withColumn("EventTime", F.col("CreDtTm").cast("timestamp")).withWatermark("EventTime", lateness)
 
 
-def distinct_stream_lines(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Drop lines repeated in every column; copies up to ``lateness`` apart are caught."""
+def distinct_stream_lines(lines: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Drop repeated lines; with ``lateness``, lines and copies older than that are not looked at."""
+    if lateness is None:
+        return lines.dropDuplicates(["PosSaleDtlRno"])
     timed = with_event_time(lines, lateness)
     return timed.dropDuplicates(["PosSaleDtlRno", "EventTime"]).drop("EventTime")
 
 
+COMMIT = "batch_id bigint, attempt string"
+
+
 def append_batch(batch: DataFrame, batch_id: int, log_dir: str) -> None:
-    """Write one micro-batch into its own attempt folder of the log.
+    """Write one micro-batch into an attempt folder of its own, then its commit record.
 
-    A batch replayed after a failure lands in a second attempt folder instead
-    of adding rows to the first; readers keep one attempt per batch id.
+    A batch replayed after a failure lands in another attempt folder; readers take one
+    committed attempt per batch id.
     """
-    batch.write.mode("errorifexists").parquet(f"{log_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    attempt = f"a{uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(f"{log_dir}/rows/batch_id={batch_id}/attempt={attempt}")
+    record = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT)
+    record.coalesce(1).write.mode("append").parquet(f"{log_dir}/commits")
 
 
 def committed_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    """The rows of an update log, one attempt per batch id."""
-    log = spark.read.parquet(log_dir)
-    chosen = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return log.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    """The rows of an update log, one committed attempt per batch id."""
+    commits = spark.read.schema(COMMIT).parquet(f"{log_dir}/commits")
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{log_dir}/rows").join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def update_log_writer(changes: DataFrame, log_dir: str, output_mode: str = "update"):
+def update_log_writer(changes: DataFrame, log_dir: str):
     """Writer that appends each micro-batch's changed rows to ``log_dir``, tagged with its batch id."""
-    return changes.writeStream.outputMode(output_mode).foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, log_dir))
+    return changes.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: append_batch(batch, batch_id, log_dir))
 
 
 def latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,10 +113,10 @@ def read_daily_sales(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def part_totals_stream(
     spark: SparkSession, lines: DataFrame, parts: DataFrame, log_dir: str, checkpoint: str,
-    available_now: bool = True, lateness: str = LATENESS,
+    available_now: bool = True,
 ):
     """Keep revenue, line count and units per part name current as receipt lines stream in."""
-    named = distinct_stream_lines(lines, lateness).join(parts.select("PartRno", "LongName"), "PartRno")
+    named = distinct_stream_lines(lines).join(parts.select("PartRno", "LongName"), "PartRno")
     named = named.where(F.col("LongName").isNotNull())
     totals = named.groupBy(F.col("LongName").alias("PartName")).agg(
         F.sum(F.col("Qty") * F.col("UnitPrice")).alias("TotalPrice"),
@@ -132,10 +138,10 @@ def read_part_totals(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def pos_lines_stream(
     spark: SparkSession, lines: DataFrame, parts: DataFrame, table_dir: str, checkpoint: str,
-    available_now: bool = True, lateness: str = LATENESS,
+    available_now: bool = True,
 ):
     """Append receipt lines joined with part names to a stored line table, exactly once."""
-    joined = distinct_stream_lines(lines, lateness).join(parts.select("PartRno", "PartId", "LongName"), "PartRno")
+    joined = distinct_stream_lines(lines).join(parts.select("PartRno", "PartId", "LongName"), "PartRno")
     rows = joined.select(
         "PartRno",
         "PartId",
@@ -152,89 +158,24 @@ def pos_lines_stream(
     return run(rows.writeStream.format("parquet").option("path", table_dir).outputMode("append"), checkpoint, available_now)
 
 
-BASKET_STATE = T.StructType(
-    [
-        T.StructField("line_ids", T.ArrayType(T.LongType())),
-        T.StructField("names", T.ArrayType(T.StringType())),
-    ]
-)
-BASKET_CHANGES = T.StructType(
-    [
-        T.StructField("TransactionLists", T.ArrayType(T.StringType())),
-        T.StructField("delta", T.IntegerType()),
-    ]
-)
-
-
-def lateness_ms(lateness: str) -> int:
-    amount, unit = lateness.split()
-    seconds = {"day": 86400, "days": 86400, "hour": 3600, "hours": 3600, "minute": 60, "minutes": 60}[unit]
-    return int(float(amount) * seconds * 1000)
-
-
-def basket_updates(lateness: str):
-    """Per-receipt state: the lines seen so far. A receipt that gains lines retracts its old basket
-    (delta -1) and adds the new one (+1); the state expires once the watermark passes the
-    receipt time plus the allowed lateness."""
-    keep_ms = lateness_ms(lateness)
-
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            ids, names = state.get
-            ids, names = list(ids), list(names)
-        else:
-            ids, names = [], []
-        seen = set(ids)
-        before = sorted(names)
-        newest = None
-        for pdf in batches:
-            for line_id, name, when_ms in zip(pdf["LineItemID"], pdf["PartName"], pdf["EventMs"]):
-                when_ms = int(when_ms)
-                newest = when_ms if newest is None else max(newest, when_ms)
-                if int(line_id) in seen:
-                    continue
-                seen.add(int(line_id))
-                ids.append(int(line_id))
-                names.append(name)
-        after = sorted(names)
-        state.update((ids, names))
-        if newest is not None:
-            state.setTimeoutTimestamp(max(newest + keep_ms, state.getCurrentWatermarkMs() + 1))
-        if after != before:
-            rows = ([(before, -1)] if before else []) + [(after, 1)]
-            yield pd.DataFrame({"TransactionLists": [r[0] for r in rows], "delta": [r[1] for r in rows]})
-
-    return update
-
-
 def basket_counts_stream(
-    spark: SparkSession, lines: DataFrame, parts: DataFrame, log_dir: str, checkpoint: str,
-    available_now: bool = True, lateness: str = LATENESS,
+    spark: SparkSession, lines: DataFrame, parts: DataFrame, log_dir: str, checkpoint: str, available_now: bool = True
 ):
-    """Count identical baskets as receipts stream in, even when a receipt's lines arrive in several batches."""
-    named = with_event_time(lines, lateness).join(parts.select("PartRno", "LongName"), "PartRno")
-    named = named.where(F.col("LongName").isNotNull()).select(
-        "PosSaleHdrRno",
-        F.col("PosSaleDtlRno").alias("LineItemID"),
-        F.col("LongName").alias("PartName"),
-        F.unix_millis("EventTime").alias("EventMs"),
-        "EventTime",
-    )
-    changes = named.groupBy("PosSaleHdrRno").applyInPandasWithState(
-        basket_updates(lateness), BASKET_CHANGES, BASKET_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    """Keep every receipt's basket current, also when its lines arrive in several batches.
 
-    return run(update_log_writer(changes, log_dir, "append"), checkpoint, available_now)
+    The state of a receipt is its set of lines, so repeated lines change nothing.
+    """
+    named = lines.join(parts.select("PartRno", "LongName"), "PartRno").where(F.col("LongName").isNotNull())
+    line = F.struct(F.col("PosSaleDtlRno").alias("id"), F.col("LongName").alias("name"))
+    receipts = named.groupBy("PosSaleHdrRno").agg(F.collect_set(line).alias("lines"))
+    baskets = receipts.select("PosSaleHdrRno", F.array_sort(F.col("lines.name")).alias("TransactionLists"))
+    return run(update_log_writer(baskets, log_dir), checkpoint, available_now)
 
 
 def read_basket_counts(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Basket counts: the sum of the retractions and additions in the change log."""
-    log = committed_log(spark, log_dir)
-    totals = log.groupBy("TransactionLists").agg(F.sum("delta").alias("Count"))
-    return totals.where(F.col("Count") > 0).select("TransactionLists", F.col("Count").cast("bigint"))
+    """How many receipts hold each basket, from the newest basket of every receipt."""
+    latest = latest_rows(committed_log(spark, log_dir), ["PosSaleHdrRno"])
+    return latest.groupBy("TransactionLists").agg(F.count(F.lit(1)).alias("Count"))
 
 
 def vehicle_records_stream(
