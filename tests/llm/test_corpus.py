@@ -23,6 +23,19 @@ def test_lines_on_many_sites_are_cut(spark):
     assert all(found[i].text == text and found[i].lines_removed == 0 for i, text, *_ in rows[12:])
 
 
+def test_lines_are_cut_from_short_pages_but_not_from_copied_articles(spark):
+    notice = "all prices include tax and every part is sold as seen without warranty"
+    rows = [(i, f"door{i} mirror{i} lamp{i} hood{i}\n{notice}", f"s{i}") for i in range(12)]
+    # An article of four lines that 16 sites print with one word changed, half of them under the notice.
+    for i in range(16):
+        words = [f"word{k}" for k in range(100)]
+        words[i % 4 * 25 + i] = f"changed{i}"
+        article = "\n".join(" ".join(words[k : k + 25]) for k in range(0, 100, 25))
+        rows.append((100 + i, f"{article}\n{notice}" if i % 2 else article, f"s{i}"))
+    found = {r.doc_id: r.text for r in remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: text.removesuffix(f"\n{notice}") for i, text, _ in rows}
+
+
 def test_periods_keep_every_source_within_a_block():
     shares = mixing.whole_shares({0: 5.0, 1: 2.5, 2: 0.1, 3: 1.0}, 97)
     slots = mixing.period_slots(shares)
