@@ -36,21 +36,21 @@ def test_lines_are_cut_from_short_pages_but_not_from_copied_articles(spark):
     assert found == {i: text.removesuffix(f"\n{notice}") for i, text, _ in rows}
 
 
-def test_periods_keep_every_source_within_a_block():
-    shares = mixing.whole_shares({0: 5.0, 1: 2.5, 2: 0.1, 3: 1.0}, 97)
-    slots = mixing.period_slots(shares)
-    assert sorted(s for own in slots.values() for s in own) == list(range(97))
-    for source, share in shares.items():
-        for t in range(98):
-            assert abs(sum(s < t for s in slots[source]) - t * share / 97) < 1
-
-
-def test_phases_serve_every_block_once():
-    blocks = {0: 400, 1: 30, 2: 1}
-    taken = []
-    for p in mixing.plan_phases(blocks, {0: 1.0, 1: 3.0, 2: 1.0}):
-        taken += [p.start_slot + k // len(p.slots) * p.period + p.slots[k % len(p.slots)] for k in range(p.end - p.first)]
-    assert sorted(taken) == list(range(431))
+def test_every_source_stays_within_a_block_of_its_weight():
+    one_large = {0: 800.0} | {s: 70.0 + s for s in range(1, 20)}
+    for weights in ({0: 5.0, 1: 2.5, 2: 0.1, 3: 1.0}, {0: 0.999, 1: 0.001}, one_large):
+        slots = mixing.plan_slots(dict.fromkeys(weights, 20_000), weights)
+        full = min(own[-1] for own in slots.values() if len(own) == 20_000)
+        times = np.arange(full + 1)
+        for source, weight in weights.items():
+            served = np.searchsorted(np.asarray(slots[source]), times)
+            assert np.abs(served - times * weight / sum(weights.values())).max() < 1
+
+
+def test_slots_serve_every_block_once():
+    slots = mixing.plan_slots({0: 400, 1: 30, 2: 1}, {0: 1.0, 1: 3.0, 2: 1.0})
+    assert [len(slots[s]) for s in range(3)] == [400, 30, 1]
+    assert sorted(slot for own in slots.values() for slot in own) == list(range(431))
 
 
 def test_mix_follows_the_weights_and_keeps_all_rows(spark):

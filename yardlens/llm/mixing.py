@@ -3,24 +3,27 @@
 Each source is cut into blocks of equal text volume. A source of weight w gives
 its block k a release time floor(k / w) and a deadline ceil((k + 1) / w); serving the
 released block with the earliest deadline keeps every source within one block of
-its share at any point.
+its share at any point, however long the output is.
 
-Weights are multiples of 1 / period, so the schedule repeats after one period. Only
-that period is computed on the driver; documents find their slot by arithmetic.
+The driver computes one number per block, the block's slot; documents look theirs up.
 When a source runs out, the others go on with their weights scaled up.
 """
 
 from __future__ import annotations
 
 import heapq
-from dataclasses import dataclass
+import math
+from array import array
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 50_000
-# Slots in a period for each source; weights are rounded to this resolution.
-SLOTS_PER_SOURCE = 50
+# Blocks in a row of the schedule table.
+BLOCKS_PER_ROW = 1_000
 # Default weights flatten the sources' sizes by this power.
 EXPONENT = 0.5
 ROWS_PER_BUCKET = 2_000
@@ -28,68 +31,36 @@ ROWS_PER_BUCKET = 2_000
 BROADCAST_VALUES = 1_000_000
 
 
-@dataclass(frozen=True)
-class Phase:
-    """One source's share of a phase: its blocks from ``first`` up to ``end``."""
-
-    source: int
-    first: int
-    end: int
-    start_slot: int
-    period: int
-    slots: list[int]
-
-
-def whole_shares(weights: dict[int, float], period: int) -> dict[int, int]:
-    """Whole slots per period for each source, one at least, by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: w / total * (period - len(weights)) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_remainder[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def period_slots(shares: dict[int, int]) -> dict[int, list[int]]:
-    """Slots of each source in one period, by earliest deadline among released blocks."""
-    period = sum(shares.values())
-    releases: dict[int, list[tuple[int, int]]] = {}
-    for s, share in shares.items():
-        for k in range(share):
-            releases.setdefault(k * period // share, []).append((-(-(k + 1) * period // share), s))
-    slots: dict[int, list[int]] = {s: [] for s in shares}
-    waiting: list[tuple[int, int]] = []
-    for slot in range(period):
-        for block in releases.get(slot, ()):
-            heapq.heappush(waiting, block)
-        slots[heapq.heappop(waiting)[1]].append(slot)
-    return slots
-
-
-def plan_phases(blocks: dict[int, int], weights: dict[int, float], slots_per_source: int = SLOTS_PER_SOURCE) -> list[Phase]:
-    """Schedule all blocks; a phase ends where a source runs out."""
-    done = dict.fromkeys(blocks, 0)
+def plan_slots(blocks: dict[int, int], weights: dict[int, float]) -> dict[int, array]:
+    """The slot of every block of each source, by earliest deadline among released blocks."""
+    # Weights as whole numbers, taken as they are written (0.1 is a tenth), so that times are exact.
+    exact = {s: Fraction(repr(float(weights[s]))) for s in blocks}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    units = {s: int(w * scale) for s, w in exact.items()}
+    slots = {s: array("q") for s in blocks}
     start = 0
-    phases = []
-    while left := [s for s in blocks if done[s] < blocks[s]]:
-        shares = whole_shares({s: weights[s] for s in left}, slots_per_source * len(left))
-        slots = period_slots(shares)
-        period = sum(shares.values())
-
-        def end_of(s: int) -> int:
-            last = blocks[s] - done[s] - 1
-            return last // shares[s] * period + slots[s][last % shares[s]] + 1
-
-        length = min(map(end_of, left))
-        for s in left:
-            whole, rest = divmod(length, period)
-            served = whole * shares[s] + sum(slot < rest for slot in slots[s])
-            if served:
-                phases.append(Phase(s, done[s], done[s] + served, start, period, slots[s]))
-            done[s] += served
-        start += length
-    return phases
+    while left := [s for s in blocks if len(slots[s]) < blocks[s]]:
+        if len(left) == 1:
+            rest = blocks[left[0]] - len(slots[left[0]])
+            slots[left[0]].extend(range(start, start + rest))
+            break
+        whole = sum(units[s] for s in left)
+        # Times count from the point where the last source ran out.
+        coming = [(0, s, 0) for s in left]
+        waiting: list[tuple[int, int]] = []
+        slot = 0
+        while True:
+            while coming[0][0] <= slot:
+                _, s, k = coming[0]
+                heapq.heappush(waiting, (-(-(k + 1) * whole // units[s]), s))
+                heapq.heapreplace(coming, ((k + 1) * whole // units[s], s, k + 1))
+            s = heapq.heappop(waiting)[1]
+            slots[s].append(start + slot)
+            slot += 1
+            if len(slots[s]) == blocks[s]:
+                break
+        start += slot
+    return slots
 
 
 def mix_sources(
@@ -137,13 +108,18 @@ def mix_sources(
     sources = spark.createDataFrame(
         [(r.mix_source, i, -(-r.rows // ROWS_PER_BUCKET)) for i, r in enumerate(sizes)], "name string, source_no int, buckets long"
     )
-    plan = plan_phases(blocks, target)
-    phases = spark.createDataFrame(
-        [(p.source, p.first, p.end, p.start_slot, p.period, p.slots) for p in plan],
-        "source_no int, first long, end long, start_slot long, period long, slots array<int>",
+    rows = [
+        (i, first // BLOCKS_PER_ROW, np.asarray(slots[first : first + BLOCKS_PER_ROW]))
+        for i, slots in plan_slots(blocks, target).items()
+        for first in range(0, len(slots), BLOCKS_PER_ROW)
+    ]
+    columns = zip(*rows, strict=True)
+    types = [pa.int32(), pa.int64(), pa.list_(pa.int64())]
+    schedule = spark.createDataFrame(
+        pa.table([pa.array(column, kind) for column, kind in zip(columns, types, strict=True)], ["source_no", "part", "slots"])
     )
-    if sum(len(p.slots) for p in plan) <= BROADCAST_VALUES:
-        phases = F.broadcast(phases)
+    if sum(blocks.values()) <= BROADCAST_VALUES:
+        schedule = F.broadcast(schedule)
     # Hash order inside a source; its high bits give buckets that keep a large source apart.
     fraction = F.shiftrightunsigned("mix_hash", 11) / F.lit(float(1 << 53))
     numbered = placed.join(F.broadcast(sources) if len(sizes) <= BROADCAST_VALUES else sources, F.col("mix_source").eqNullSafe(F.col("name"))).withColumn(
@@ -163,12 +139,10 @@ def mix_sources(
     in_bucket = numbered.withColumn("inside", F.sum("mix_size").over(running) - F.col("mix_size"))
     at = in_bucket.join(before, ["source_no", "bucket"]).withColumn("mix_order", F.col("chars_before") + F.col("inside"))
     at = at.withColumn("block", F.floor(F.col("mix_order") / block_chars))
-    step = F.col("block") - F.col("first")
-    share = F.size("slots")
-    slot = F.col("start_slot") + F.floor(step / share) * F.col("period") + F.get("slots", F.pmod(step, share).cast("int"))
-    return (
-        at.join(phases, (at.source_no == phases.source_no) & (F.col("block") >= F.col("first")) & (F.col("block") < F.col("end")))
-        .select(*[F.col(alias).alias(name) for alias, name in kept.items()], slot.cast("long").alias("mix_slot"), "mix_order")
+    at = at.withColumn("part", F.floor(F.col("block") / BLOCKS_PER_ROW))
+    slot = F.get("slots", (F.col("block") % BLOCKS_PER_ROW).cast("int"))
+    return at.join(schedule, ["source_no", "part"]).select(
+        *[F.col(alias).alias(name) for alias, name in kept.items()], slot.alias("mix_slot"), "mix_order"
     )
 
 
