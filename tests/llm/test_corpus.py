@@ -66,7 +66,8 @@ def test_mix_follows_the_weights_and_keeps_all_rows(spark):
 
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = [(i, "some words, épais  and \n\n 12 more " * (i * i % 90)) for i in range(60)] + [(100, None), (101, ""), (101, "")]
+    rows = [(i, "some words, épais  and \n\n 12 more " * (i * i % 90)) for i in range(60)]
+    rows += [(60, "one page<|endoftext|> next page <|endoftext|><|endoftext|>\n<|endoftext"), (100, None), (101, ""), (101, "")]
     pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), packing.default_vocabulary()).collect()
     sequences = {}
     for p in pieces:
@@ -75,7 +76,7 @@ def test_packing_round_trip(spark):
         parts.sort()
         assert [o for o, _ in parts] == [0, *np.cumsum([n for _, n in parts])[:-1]] and sum(n for _, n in parts) <= 1024
     assert len(sequences) <= 1.05 * sum(p.length for p in pieces) / 1024 + 1
-    for doc, text in rows[:60]:
+    for doc, text in rows[:61]:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
         own = sorted((p.start, p.length, p.ids_crc32) for p in pieces if p.doc_id == doc)
         assert own[0][0] == 0 and sum(n for _, n, _ in own) == len(ids) and all(n == 1024 for _, n, _ in own[1:])

@@ -11,6 +11,7 @@ their number among pieces of equal length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -35,21 +36,21 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(maxsize=1)
-def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
+def _encoding(vocabulary: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
 
 
-def _cutter(vocabulary: bytes, length: int, end_id: int):
+def _cutter(vocabulary: bytes, added: tuple[tuple[str, int], ...], length: int, end_id: int):
     """Pieces of each text; the first takes the remainder, so all others are full."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(vocabulary)
+        encoding = _encoding(vocabulary, added)
         for whole in batches:
             for batch in text_chunks(whole, "text"):
                 rows: list[tuple[int, int, int, int, int]] = []
                 for row, text in enumerate(batch.column("text").to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                     first = (len(ids) - 1) % length + 1
                     cuts = [0, *range(first, len(ids) + 1, length)]
                     rows += [
@@ -183,8 +184,9 @@ def pack_documents(
 ) -> DataFrame:
     """Assign the tokens of all documents to sequences of at most ``length`` tokens.
 
-    ``vocabulary_file`` holds byte-level BPE ranks. A document is its token ids and
-    then ``end_id``; strings that look like special tokens are ordinary text. Only
+    ``vocabulary_file`` holds byte-level BPE ranks; the tokenizer's JSON file of the same
+    name beside it lists added tokens, which are one id wherever a text holds them. A
+    document is its token ids and then ``end_id``. Only
     documents longer than a sequence are cut. Returns a row per piece: ``doc_id``,
     ``piece``, ``start``, ``length``, ``ids_crc32`` (of the little-endian 32-bit ids),
     ``sequence_id``, ``offset`` and ``progress``, how far through the input (0 to 1) the
@@ -196,6 +198,8 @@ def pack_documents(
     checkpoint_root(spark)
     with open(vocabulary_file, "rb") as file:
         vocabulary = file.read()
+    with open(f"{os.path.splitext(vocabulary_file)[0]}.json", encoding="utf-8") as file:
+        added = tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
     # Where a row was read: its file, the split of the file, and its place there.
     file = F.substring_index(F.input_file_name(), "/", -1)
     run = F.format_string("%s %015d %010d", file, F.input_file_block_start(), F.spark_partition_id())
@@ -206,7 +210,7 @@ def pack_documents(
         F.monotonically_increasing_id().alias("at"),
     )
     pieces = texts.mapInArrow(
-        _cutter(vocabulary, length, end_id),
+        _cutter(vocabulary, added, length, end_id),
         "doc_id long, run string, at long, piece int, start long, length long, ids_crc32 long",
     ).checkpoint()
     histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
