@@ -32,6 +32,8 @@ CONTEXTS = 1 << 16
 # Tokens for one task, and tokens and documents that a task reads before it deals them out.
 BUCKET_TOKENS = 2_000_000
 CHUNK_TOKENS, CHUNK_DOCUMENTS = 1_000_000, 30_000
+# Bytes of text hashed at once.
+HASHED_BYTES = 1 << 20
 # A word is frequent if it fills this share of a bucket and is at least one token in MOST_FREQUENT.
 FREQUENT_SHARE = 8
 MOST_FREQUENT = 1_000_000
@@ -59,7 +61,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
     held: list[tuple] = []
     sizes = np.zeros(2, np.int64)
     for whole in batches:
-        for batch in text_chunks(whole, "text"):
+        for batch in text_chunks(whole, "text", HASHED_BYTES):
             for start in range(0, batch.num_rows, CHUNK_DOCUMENTS // 2):
                 part = batch.slice(start, CHUNK_DOCUMENTS // 2)
                 tokens, first = text_tokens(part.column("text"))
@@ -144,16 +146,13 @@ def _flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _gather(table: pa.Table) -> dict:
     """One row for a bucket: its words, their contexts, and the documents of each pair of them."""
-    words, _ = _flat(table, "words")
-    words = np.repeat(words, _flat(table, "repeats")[0])
+    words, runs = np.unique(_flat(table, "words")[0], return_inverse=True)
     contexts, sizes = _flat(table, "contexts")
     ids, owned = _flat(table, "ids")
-    places = _flat(table, "places")[0].astype(np.int64) + np.repeat(np.cumsum(owned) - owned, sizes)
-    learnt = _flat(table, "learnt")[0][places]
-    distinct, word = np.unique(words, return_inverse=True)
-    pair = word * CONTEXTS + contexts.view(np.uint16)
-    order = np.argsort(pair, kind="stable")
+    pair = np.repeat(runs * CONTEXTS, _flat(table, "repeats")[0]) + contexts.view(np.uint16)
+    order = np.argsort(pair, kind="stable").astype(np.int32)
     pair = pair[order]
+    places = (np.repeat((np.cumsum(owned) - owned).astype(np.int32), sizes) + _flat(table, "places")[0])[order]
     starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
     known, place = np.unique(ids, return_inverse=True)
 
@@ -164,12 +163,12 @@ def _gather(table: pa.Table) -> dict:
 
     return {
         "bucket": table.column("bucket").to_numpy()[:1],
-        "words": row(distinct),
-        "pairs": row(np.bincount(pair[starts] // CONTEXTS, minlength=len(distinct)).astype(np.int32)),
+        "words": row(words),
+        "pairs": row(np.bincount(pair[starts] // CONTEXTS, minlength=len(words)).astype(np.int32)),
         "contexts": row((pair[starts] % CONTEXTS).astype(np.int32)),
         "tokens": row(np.diff(np.append(starts, len(pair))).astype(np.int32)),
-        "customers": row(np.add.reduceat(learnt[order].astype(np.int32), starts).astype(np.int32)),
-        "places": row(place[places[order]].astype(np.int32)),
+        "customers": row(np.add.reduceat(_flat(table, "learnt")[0][places].astype(np.int32), starts).astype(np.int32)),
+        "places": row(place.astype(np.int32)[places]),
         "ids": row(known),
     }
 

@@ -12,6 +12,8 @@ import numpy as np
 
 # Customers of a word beyond this many sit in further rooms, which share no table with the first.
 ROOM = 256
+# Numbers of tables weighed at once.
+CELLS = 250_000
 
 
 def stirling_logs(discount: float) -> np.ndarray:
@@ -34,21 +36,25 @@ def draw_tables(
     ``opening`` weighs a new table against one customer; each table taken adds the share
     ``growth`` of it to the weight of the next. Words without customers have no table.
     """
-    rooms = np.maximum(-(-customers // ROOM), 1)
-    row = np.repeat(np.arange(len(customers)), rooms)
+    result = np.minimum(customers, 1).astype(np.int64)
+    many = np.flatnonzero(customers > 1)
+    if len(many) == 0:
+        return result
+    rooms = -(-customers[many] // ROOM)
+    row = np.repeat(np.arange(len(many)), rooms)
     inside = np.full(len(row), ROOM)
-    inside[np.cumsum(rooms) - 1] = customers - (rooms - 1) * ROOM
-    tables = np.minimum(inside, 1)
+    inside[np.cumsum(rooms) - 1] = customers[many] - (rooms - 1) * ROOM
+    tables = np.ones(len(row), np.int64)
     order = np.argsort(inside, kind="stable")
     edges = np.searchsorted(inside[order], np.arange(2, ROOM + 2))
     for n, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True), 2):
-        # A bounded number of cells at once: one for each number of tables that a word could take.
-        for start in range(a, b, max(2_000_000 // n, 1)):
-            who = order[start : min(start + max(2_000_000 // n, 1), b)]
-            own = row[who]
+        for start in range(a, b, max(CELLS // n, 1)):
+            who = order[start : min(start + max(CELLS // n, 1), b)]
+            own = many[row[who]]
             weights = np.log1p(growth[own][:, None] * np.arange(n)) + np.log(opening[own])[:, None]
             np.cumsum(weights, axis=1, out=weights)
             weights += logs[n, 1 : n + 1]
             weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
             tables[who] = 1 + (weights < rng.random((len(who), 1)) * weights[:, -1:]).sum(axis=1)
-    return np.bincount(row, tables, minlength=len(customers)).astype(np.int64)
+    result[many] = np.bincount(row, tables)
+    return result
