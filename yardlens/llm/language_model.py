@@ -30,8 +30,10 @@ from yardlens.session import new_work_dir
 # Words before a token are hashed to so many contexts; the rarest share theirs.
 CONTEXTS = 1 << 16
 # Tokens for one task, and tokens and documents that a task reads before it deals them out.
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 CHUNK_TOKENS, CHUNK_DOCUMENTS = 1_000_000, 30_000
+# Buckets that one task scores, so that fewer partial sums of a document travel.
+SCORED_TOGETHER = 8
 # Bytes of text hashed at once.
 HASHED_BYTES = 1 << 20
 # A word is frequent if it fills this share of a bucket and is at least one token in MOST_FREQUENT.
@@ -297,7 +299,8 @@ def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id",
     rows = rows.where("id is not null")
     frequent, tokens = frequent_words(rows)
     folder = f"{new_work_dir(spark, 'tokens')}/buckets"
-    dealt = _deal(rows, frequent, -(-max(tokens, 1) // BUCKET_TOKENS))
+    number = -(-max(tokens, 1) // BUCKET_TOKENS)
+    dealt = _deal(rows, frequent, number)
     map_groups(dealt, ["bucket"], _gather, _BUCKET).write.parquet(folder)
     buckets = spark.read.parquet(folder)
     totals = _count(buckets, frequent, _count(buckets, frequent, None))
@@ -320,7 +323,8 @@ def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id",
             sums = {k: np.bincount(bucket.places, np.repeat(v, bucket.tokens), len(bucket.ids)) for k, v in values.items()}
             yield pa.RecordBatch.from_pydict({"id": bucket.ids} | {k: v.astype(np.int64) if k[0] == "n" else v for k, v in sums.items()})
 
-    scored = buckets.mapInArrow(run, "id long, n_tokens long, n_known long, base_score double, score double")
+    together = buckets.coalesce(max(number // SCORED_TOGETHER, spark.sparkContext.defaultParallelism))
+    scored = together.mapInArrow(run, "id long, n_tokens long, n_known long, base_score double, score double")
     sums = scored.groupBy("id").agg(*[F.sum(c).alias(c) for c in scored.columns[1:]])
     return sums.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
