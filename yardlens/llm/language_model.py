@@ -31,9 +31,9 @@ from yardlens.session import new_work_dir
 CONTEXTS = 1 << 16
 # Tokens for one task, and tokens and documents that a task reads before it deals them out.
 BUCKET_TOKENS = 1_000_000
-CHUNK_TOKENS, CHUNK_DOCUMENTS = 1_000_000, 30_000
+CHUNK_TOKENS, CHUNK_DOCUMENTS = 600_000, 30_000
 # Buckets that one task scores, so that fewer partial sums of a document travel.
-SCORED_TOGETHER = 8
+SCORED_TOGETHER = 4
 # Bytes of text hashed at once.
 HASHED_BYTES = 1 << 20
 # A word is frequent if it fills this share of a bucket and is at least one token in MOST_FREQUENT.
@@ -69,9 +69,9 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
                 tokens, first = text_tokens(part.column("text"))
                 before = np.append(_START, tokens[:-1])
                 before[first[:-1]] = _START
-                places = np.repeat(np.arange(part.num_rows), np.diff(first)) + sizes[1]
+                places = np.repeat(np.arange(sizes[1], sizes[1] + part.num_rows, dtype=np.int32), np.diff(first))
                 flags = part.column("learnt").to_numpy(zero_copy_only=False).astype(bool)
-                held.append((tokens, (mix64(before) >> np.uint64(48)).astype(np.int64), places, part.column("id").to_numpy(), flags))
+                held.append((tokens, (mix64(before) >> np.uint64(48)).astype(np.uint16), places, part.column("id").to_numpy(), flags))
                 sizes += len(tokens), part.num_rows
                 if sizes[0] >= CHUNK_TOKENS or sizes[1] > CHUNK_DOCUMENTS // 2:
                     yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
@@ -110,10 +110,12 @@ def _deal(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
             order = np.argsort(route, kind="stable")
             tokens, contexts, places = tokens[order], contexts[order], places[order]
             bucket = ((route[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            del route, order
             numbers, edges = np.unique(bucket, return_index=True)
             edges = np.append(edges, len(bucket))
             opens = np.append(True, (tokens[1:] != tokens[:-1]) | (bucket[1:] != bucket[:-1]))
             starts = np.flatnonzero(opens)
+            # Each bucket gets the ids of its own documents only.
             owners, place = np.unique(bucket * len(ids) + places, return_inverse=True)
             own = np.searchsorted(owners, numbers * len(ids))
             place -= np.repeat(own, np.diff(edges))
@@ -129,7 +131,7 @@ def _deal(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                     pa.array(numbers.astype(np.int32)),
                     lists(words, tokens[starts].view(np.int64)),
                     lists(words, np.diff(np.append(starts, len(tokens))).astype(np.int32)),
-                    lists(edges, contexts.astype(np.uint16).view(np.int16)),
+                    lists(edges, contexts.view(np.int16)),
                     lists(edges, place.astype(np.int16)),
                     lists(own, ids[owners]),
                     lists(own, learnt[owners]),
