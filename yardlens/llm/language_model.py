@@ -30,8 +30,8 @@ from yardlens.session import new_work_dir
 # Words before a token are hashed to so many contexts; the rarest share theirs.
 CONTEXTS = 1 << 16
 # Tokens for one task, and tokens and documents that a task reads before it deals them out.
-BUCKET_TOKENS = 1_000_000
-CHUNK_TOKENS, CHUNK_DOCUMENTS = 600_000, 30_000
+BUCKET_TOKENS = 2_000_000
+CHUNK_TOKENS, CHUNK_DOCUMENTS = 1_000_000, 30_000
 # Buckets that one task scores, so that fewer partial sums of a document travel.
 SCORED_TOGETHER = 4
 # Bytes of text hashed at once.
@@ -44,14 +44,24 @@ BURN_IN, SAMPLES = 3, 5
 STRENGTH = 1.0
 
 _START, _END = mix64(np.array([71, 72], np.uint64))
-_DEALT = "bucket int, words array<long>, repeats array<int>, contexts array<short>, places array<short>, ids array<long>, learnt array<boolean>"
-_BUCKET = (
-    "bucket int, words array<long>, pairs array<int>, contexts array<int>, tokens array<int>, customers array<int>, "
-    "places array<int>, ids array<long>"
-)
+# Columns of what travels for a bucket; packed, so that Spark moves bytes instead of single numbers.
+_DEALT = ["words", "repeats", "contexts", "places", "ids", "learnt"]
+_BUCKET = ["words", "pairs", "contexts", "tokens", "customers", "places", "ids"]
+_PACKED = "bucket int, payload binary"
 _TOTALS = "number int, customers long, tables long"
 
 
+def _pack(row: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(payload: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(payload.as_buffer()).read_next_batch()
+
+
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text, A-Z lower-cased, each text closed by an end token."""
     words, first = word_hashes(*utf8_buffer(texts))
@@ -126,9 +136,8 @@ def _deal(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                 return pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(values))
 
             own = np.append(own, len(owners))
-            yield pa.RecordBatch.from_arrays(
+            rows = pa.RecordBatch.from_arrays(
                 [
-                    pa.array(numbers.astype(np.int32)),
                     lists(words, tokens[starts].view(np.int64)),
                     lists(words, np.diff(np.append(starts, len(tokens))).astype(np.int32)),
                     lists(edges, contexts.view(np.int16)),
@@ -136,10 +145,12 @@ def _deal(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                     lists(own, ids[owners]),
                     lists(own, learnt[owners]),
                 ],
-                names=[x.split()[0] for x in _DEALT.split(", ")],
+                names=_DEALT,
             )
+            packed = pa.array([_pack(rows.slice(i, 1)) for i in range(rows.num_rows)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), packed], ["bucket", "payload"])
 
-    return texts.mapInArrow(run, _DEALT)
+    return texts.mapInArrow(run, _PACKED)
 
 
 def _flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +159,9 @@ def _flat(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
 
 
-def _gather(table: pa.Table) -> dict:
+def _gather(packed: pa.Table) -> dict:
     """One row for a bucket: its words, their contexts, and the documents of each pair of them."""
+    table = pa.Table.from_batches([_unpack(x) for x in packed.column("payload")])
     words, runs = np.unique(_flat(table, "words")[0], return_inverse=True)
     contexts, sizes = _flat(table, "contexts")
     ids, owned = _flat(table, "ids")
@@ -160,21 +172,17 @@ def _gather(table: pa.Table) -> dict:
     starts = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
     known, place = np.unique(ids, return_inverse=True)
 
-    def row(values: np.ndarray) -> np.ndarray:
-        out = np.empty(1, object)
-        out[0] = values
-        return out
-
-    return {
-        "bucket": table.column("bucket").to_numpy()[:1],
-        "words": row(words),
-        "pairs": row(np.bincount(pair[starts] // CONTEXTS, minlength=len(words)).astype(np.int32)),
-        "contexts": row((pair[starts] % CONTEXTS).astype(np.int32)),
-        "tokens": row(np.diff(np.append(starts, len(pair))).astype(np.int32)),
-        "customers": row(np.add.reduceat(_flat(table, "learnt")[0][places].astype(np.int32), starts).astype(np.int32)),
-        "places": row(place.astype(np.int32)[places]),
-        "ids": row(known),
-    }
+    columns = [
+        words,
+        np.bincount(pair[starts] // CONTEXTS, minlength=len(words)).astype(np.int32),
+        (pair[starts] % CONTEXTS).astype(np.int32),
+        np.diff(np.append(starts, len(pair))).astype(np.int32),
+        np.add.reduceat(_flat(table, "learnt")[0][places].astype(np.int32), starts).astype(np.int32),
+        place.astype(np.int32)[places],
+        known,
+    ]
+    row = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], pa.array(x)) for x in columns], _BUCKET)
+    return {"bucket": packed.column("bucket").to_numpy()[:1], "payload": np.array([_pack(row)], object)}
 
 
 class Totals(NamedTuple):
@@ -249,9 +257,8 @@ class Bucket(NamedTuple):
 
 def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Bucket]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            number, words, pairs, *rest = (column[row] for column in batch.columns)
-            words, pairs, *rest = (x.values.to_numpy(zero_copy_only=False) for x in (words, pairs, *rest))
+        for number, payload in zip(*batch.columns, strict=True):
+            words, pairs, *rest = (x[0].values.to_numpy(zero_copy_only=False) for x in _unpack(payload).columns)
             yield Bucket(number.as_py(), words, np.repeat(np.arange(len(words)), pairs), *rest)
 
 
@@ -303,7 +310,7 @@ def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id",
     folder = f"{new_work_dir(spark, 'tokens')}/buckets"
     number = -(-max(tokens, 1) // BUCKET_TOKENS)
     dealt = _deal(rows, frequent, number)
-    map_groups(dealt, ["bucket"], _gather, _BUCKET).write.parquet(folder)
+    map_groups(dealt, ["bucket"], _gather, _PACKED).write.parquet(folder)
     buckets = spark.read.parquet(folder)
     totals = _count(buckets, frequent, _count(buckets, frequent, None))
     shared = spark.sparkContext.broadcast(totals)
