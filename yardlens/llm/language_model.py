@@ -30,10 +30,10 @@ from yardlens.session import new_work_dir
 # Words before a token are hashed to so many contexts; the rarest share theirs.
 CONTEXTS = 1 << 16
 # Tokens for one task, and tokens and documents that a task reads before it deals them out.
-BUCKET_TOKENS = 2_000_000
-CHUNK_TOKENS, CHUNK_DOCUMENTS = 1_000_000, 30_000
+BUCKET_TOKENS = 1_000_000
+CHUNK_TOKENS, CHUNK_DOCUMENTS = 600_000, 30_000
 # Buckets that one task scores, so that fewer partial sums of a document travel.
-SCORED_TOGETHER = 4
+SCORED_TOGETHER = 8
 # Bytes of text hashed at once.
 HASHED_BYTES = 1 << 20
 # A word is frequent if it fills this share of a bucket and is at least one token in MOST_FREQUENT.
