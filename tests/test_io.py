@@ -134,3 +134,22 @@ def test_vehicle_export_turns_unreadable_dates_and_years_into_nulls(spark, tmp_p
     stays = {r["VehicleRno"]: r for r in vehicle_stays(v).collect()}
     assert 3 not in stays
     assert stays[2]["YardRemovalDate"] == dt.date(2024, 1, 14)
+
+
+def test_vehicle_export_keeps_texts_and_drops_impossible_days(spark, tmp_path):
+    from yardlens.sources.csv_io import read_vehicle_days_csv
+
+    # Texts and days are made up, some of them deliberately malformed.
+    records = [
+        '1,2001,"a, ""b"" \\ \\n","line\nbreak\r\n","",2022-01-05,2022-02-30',
+        '2,,," GT\u00a0",red,unknown,2022-01-31',
+        '3,0,"\\","""",,2022-1-5,20220105',
+    ]
+    header = "VehicleRno,Year,Make,Model,Color,YardEnterDate,YardRemovalDate"
+    (tmp_path / "v.csv").write_bytes("\n".join([header, *records, ""]).encode())
+    found = sorted(tuple(r) for r in read_vehicle_days_csv(spark, str(tmp_path / "v.csv")).collect())
+    assert found == [
+        (1, 2001, 'a, "b" \\ \\n', "line\nbreak\r\n", "", dt.date(2022, 1, 5), None),
+        (2, None, None, " GT\u00a0", "red", None, dt.date(2022, 1, 31)),
+        (3, 0, "\\", '"', None, None, None),
+    ]

@@ -49,6 +49,10 @@ JOBS = {
     "popularity_quantile": feature_tables.popularity_quantile,
     "prune_rare_features": feature_tables.prune_rare_features,
     "top_features": feature_tables.top_features,
+    "top_features_price": feature_tables.top_features_price,
+    "year_model_sales_lift": yard_reports.year_model_sales_lift,
+    "daily_sales_reconciliation": sales_reports.daily_sales_reconciliation,
+    "catalogue_name_map": sales_reports.catalogue_name_map,
     "standardize_features": feature_tables.standardize_features,
     "train_test_split": feature_tables.train_test_split,
     "neg_mape_baseline": feature_tables.neg_mape_baseline,
@@ -65,7 +69,7 @@ JOBS = {
 }
 
 # Jobs whose input is staged first (a stand-in file or database) are checked elsewhere.
-STAGED = {"csv_source", "jdbc_source", "daily_sales_merge"}
+STAGED = {"csv_source", "vehicle_csv_stays", "jdbc_source", "daily_sales_merge"}
 
 # Receipt-line jobs, cheap enough to also run on the table copy with nulls and repeats.
 ODD = [
@@ -74,6 +78,7 @@ ODD = [
     "basket_size_distribution", "pair_counts", "pair_count_report", "part_totals", "enrich_lines",
     "pair_affinity_report", "part_top_partners", "part_mean_price", "transaction_pair_value",
     "complete_added_value", "pooled_pair_value", "neg_mape_baseline",
+    "year_model_sales_lift", "daily_sales_reconciliation", "catalogue_name_map",
 ]
 
 

@@ -65,6 +65,12 @@ def drop_undated_stays(stays: DataFrame) -> DataFrame:
     return stays.dropna(how="all", subset=["YardEnterDate", "YardRemovalDate"])
 
 
+def stays_from_days(days: DataFrame) -> DataFrame:
+    """One repaired stay per vehicle from entry and removal days."""
+    days = days.dropDuplicates(["VehicleRno"]).withColumn("DaysOnYard", F.datediff("YardRemovalDate", "YardEnterDate"))
+    return drop_undated_stays(impute_stays(days)).select(*STAY_COLUMNS)
+
+
 def vehicle_stays(vehicles: DataFrame, ordered: bool = True) -> DataFrame:
     """One repaired stay per vehicle, in order of the raw entry time (unknown first)."""
     repaired = drop_undated_stays(impute_stays(stay_days(vehicles)))

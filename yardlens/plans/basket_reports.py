@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from yardlens.operators import affinity, baskets
+from yardlens.operators import affinity, baskets, rules
 from yardlens.plans import inputs
 from yardlens.session import new_work_dir
 from yardlens.sources.csv_io import read_csv_report, write_csv_report
@@ -34,6 +34,11 @@ def baskets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.baskets(inputs.named_lines(spark, data_dir))
 
 
+def part_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which combinations of parts lead customers to a further part on the same receipt."""
+    return rules.association_rules(inputs.named_lines(spark, data_dir))
+
+
 def basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts per identical multiset of part names."""
     return baskets.basket_counts(inputs.named_lines(spark, data_dir))

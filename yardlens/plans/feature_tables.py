@@ -42,6 +42,11 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.top_features(model_presence(spark, data_dir))
 
 
+def top_features_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most present year-models for the unit-price target, one per hundred labelled days."""
+    return features.top_features(model_presence(spark, data_dir, "TotalPrice"))
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of the pruned year-model features over the labelled days."""
     return features.standardize_features(prune_rare_features(spark, data_dir))

@@ -279,6 +279,50 @@ n AS (SELECT GREATEST(1, COUNT(DISTINCT Date) // 100) AS keep FROM presence)
 SELECT p.Date, p.feature, p.value, p.TotalPartsSold
 FROM presence p JOIN ranked r ON r.feature = p.feature, n WHERE r.rk <= n.keep"""
 
+TOP_FEATURES_PRICE_SQL = f"""WITH presence AS ({PRESENCE_COUNT_YEAR_MODEL_PRICE_SQL}),
+popularity AS (SELECT feature, SUM(value) AS total FROM presence GROUP BY 1),
+ranked AS (SELECT feature, row_number() OVER (ORDER BY total DESC, feature ASC) AS rk FROM popularity),
+n AS (SELECT GREATEST(1, COUNT(DISTINCT Date) // 100) AS keep FROM presence)
+SELECT p.Date, p.feature, p.value, p.TotalPrice
+FROM presence p JOIN ranked r ON r.feature = p.feature, n WHERE r.rk <= n.keep"""
+
+YEAR_MODEL_SALES_LIFT_SQL = f"""WITH n AS ({PRESENCE_COUNT_YEAR_MODEL_SQL}), p AS ({PRESENCE_COUNT_YEAR_MODEL_PRICE_SQL}),
+both_targets AS (
+  SELECT 'TotalPartsSold' AS target, feature, value AS n, CAST(TotalPartsSold AS DOUBLE) AS y FROM n
+  UNION ALL SELECT 'TotalPrice', feature, value, CAST(TotalPrice AS DOUBLE) FROM p)
+SELECT target, feature, COUNT(*) FILTER (n > 0) AS PresentDays, COUNT(*) FILTER (n = 0) AS AbsentDays,
+       AVG(y) FILTER (n > 0) AS MeanPresent, AVG(y) FILTER (n = 0) AS MeanAbsent,
+       CASE WHEN MIN(n) < MAX(n) AND MIN(y) < MAX(y) THEN ROUND(CORR(n, y), 4) END AS Correlation
+FROM both_targets GROUP BY 1, 2"""
+
+DAILY_SALES_RECONCILIATION_SQL = """WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY PosSaleDtlRno) AS copy FROM pos_sale_details),
+classed AS (
+  SELECT CAST(CreDtTm AS DATE) AS Date, ExtPrice,
+         CASE WHEN copy > 1 THEN 'repeated' WHEN PartRno IS NULL THEN 'no part'
+              WHEN PartRno NOT IN (SELECT PartRno FROM parts) THEN 'unknown'
+              WHEN PartRno = 285 THEN 'fee' WHEN Qty IS NULL THEN 'no quantity' ELSE 'counted' END AS class
+  FROM numbered)
+SELECT Date, COUNT(*) AS RawRows, COUNT(*) FILTER (class = 'repeated') AS RepeatedRows,
+       COUNT(*) FILTER (class = 'no part') AS NoPartLines, COUNT(*) FILTER (class = 'unknown') AS UnknownPartLines,
+       COUNT(*) FILTER (class = 'fee') AS FeeLines, COUNT(*) FILTER (class = 'no quantity') AS NoQtyLines,
+       COUNT(*) FILTER (class = 'counted') AS CountedLines,
+       CAST(COALESCE(SUM(ExtPrice) FILTER (class IN ('no part', 'unknown')), 0) AS DECIMAL(28,2)) AS UnmatchedRevenue
+FROM classed GROUP BY 1"""
+
+CATALOGUE_NAME_MAP_SQL = f"""WITH {BASKET_LINES_CTE},
+sold AS (SELECT PartName, COUNT(*) AS n FROM bl GROUP BY 1),
+spellings AS (
+  SELECT DISTINCT LongName, COALESCE(n, 0) AS n,
+         TRIM(regexp_replace(LOWER(LongName), '[\\s\\v\\p{{Z}}\\x{{85}}]+', ' ', 'g')) AS name
+  FROM parts LEFT JOIN sold ON PartName = LongName WHERE LongName IS NOT NULL),
+ranked AS (
+  SELECT *, FIRST_VALUE(LongName) OVER (PARTITION BY name ORDER BY n DESC, LongName) AS CleanName,
+         COUNT(*) OVER (PARTITION BY name) AS Spellings, SUM(n) OVER (PARTITION BY name)::BIGINT AS GroupLines
+  FROM spellings)
+SELECT p.PartRno, p.LongName, r.CleanName, r.Spellings, r.GroupLines
+FROM parts p JOIN ranked r ON r.LongName = p.LongName"""
+
 STANDARDIZE_FEATURES_SQL = f"""WITH {PRUNED_CTE},
 stats AS (SELECT feature, AVG(value) AS mu, STDDEV_POP(value) AS sd FROM pruned GROUP BY 1)
 SELECT p.Date, p.feature,
@@ -357,6 +401,10 @@ def reference_sql() -> dict[str, str]:
         "popularity_quantile": POPULARITY_QUANTILE_SQL,
         "prune_rare_features": PRUNE_RARE_FEATURES_SQL,
         "top_features": TOP_FEATURES_SQL,
+        "top_features_price": TOP_FEATURES_PRICE_SQL,
+        "year_model_sales_lift": YEAR_MODEL_SALES_LIFT_SQL,
+        "daily_sales_reconciliation": DAILY_SALES_RECONCILIATION_SQL,
+        "catalogue_name_map": CATALOGUE_NAME_MAP_SQL,
         "standardize_features": STANDARDIZE_FEATURES_SQL,
         "train_test_split": TRAIN_TEST_SPLIT_SQL,
         "neg_mape_baseline": NEG_MAPE_BASELINE_SQL,
@@ -372,6 +420,7 @@ def reference_sql() -> dict[str, str]:
         "presence_binary_snapshot": PRESENCE_FEATURES_SQL,
         "presence_count_snapshot": PRESENCE_COUNT_MODEL_SQL,
         "csv_source": CSV_SOURCE_SQL,
+        "vehicle_csv_stays": VEHICLE_STAYS_SQL,
         "jdbc_source": "SELECT * FROM pos_sale_details",
         "tuning_results_sink": TUNING_RESULTS_SINK_SQL,
     }

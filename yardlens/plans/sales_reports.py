@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlens.operators import sales
+from yardlens.operators import catalogue, reconciliation, sales
 from yardlens.plans import inputs
+from yardlens.session import new_work_dir
 from yardlens.sources.tables import read_parts, read_sale_lines
 
 
@@ -19,6 +20,22 @@ def pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.pos_lines(read_sale_lines(spark, data_dir), read_parts(spark, data_dir))
 
 
+def daily_sales_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw receipt row per day by what the daily sales report does with it.
+
+    Lines without a known part are written, each once, to the Parquet table ``unmatched_lines``.
+    """
+    lines, parts = read_sale_lines(spark, data_dir), read_parts(spark, data_dir)
+    root = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "daily_sales_reconciliation")
+    reconciliation.unmatched_lines(lines, parts).write.parquet(f"{root}/unmatched_lines")
+    return reconciliation.daily_reconciliation(lines, parts)
+
+
+def catalogue_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named catalogue part with the agreed spelling of its name."""
+    return catalogue.catalogue_names(read_sale_lines(spark, data_dir), read_parts(spark, data_dir))
+
+
 def gate_visits_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: gate fees rung up, on how many receipts, and what they brought in."""
     return sales.gate_visits_daily(read_sale_lines(spark, data_dir))

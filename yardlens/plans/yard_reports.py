@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlens.operators import presence, stays
+from yardlens.operators import lift, presence, stays
 from yardlens.plans import inputs
 from yardlens.sources.tables import read_vehicles
 
@@ -14,6 +16,12 @@ def vehicle_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.vehicle_stays(spark, data_dir, ordered=True)
 
 
+def year_model_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales on days with and without each year-model on the yard, for both targets."""
+    stays, sales = inputs.vehicle_stays(spark, data_dir), inputs.daily_sales(spark, data_dir)
+    return functools.reduce(DataFrame.union, [lift.sales_lift(stays, sales, target) for target in presence.TARGETS])
+
+
 def mean_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean days on the yard over vehicles with both dates known."""
     return stays.mean_stay(read_vehicles(spark, data_dir))

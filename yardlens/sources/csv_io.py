@@ -149,3 +149,35 @@ def read_vehicles_csv(spark: SparkSession, path: str) -> DataFrame:
         lenient_timestamp("YardDtTm").alias("YardDtTm"),
         lenient_timestamp("CrushDtTm").alias("CrushDtTm"),
     )
+
+
+# Stands for a missing value while a file is read; no text of an export holds it.
+MISSING = "\ue000"
+
+
+def calendar_day(column: str) -> Column:
+    """Text as a date; null unless it is a real day written ``yyyy-MM-dd``."""
+    return F.try_to_timestamp(F.col(column), F.lit("yyyy-MM-dd")).cast("date")
+
+
+def read_vehicle_days_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a vehicle export with entry and removal days, as spreadsheets write it.
+
+    Quoted text may hold commas, doubled quotes, backslashes and line breaks. A field with
+    nothing in it is null, an empty pair of quotes is empty text. A file with quoted line breaks
+    can't be cut, so large exports should come as several files.
+    """
+    text = [T.StructField(name, T.StringType()) for name in ("Make", "Model", "Color", "YardEnterDate", "YardRemovalDate")]
+    schema = T.StructType([T.StructField("VehicleRno", T.LongType()), T.StructField("Year", T.IntegerType()), *text])
+    raw = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", MISSING)
+        .csv(path)
+    )
+    return raw.withColumns({name: calendar_day(name) for name in ("YardEnterDate", "YardRemovalDate")})
