@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import functools
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from yardlens.operators import features, lasso, models
+from yardlens.operators.forest_grid import Cut, cut_predictions, cut_scores
 from yardlens.plans import feature_tables
 from yardlens.session import checkpoint_root, new_work_dir
 from yardlens.sources.csv_io import write_csv_report
@@ -234,27 +237,29 @@ def forest_points(target: str) -> list[dict]:
     return [dict(zip(keys, values)) for values in itertools.product(*grid.values())]
 
 
-def forest_search(training: DataFrame, target: str) -> list[dict]:
-    """Cross-validate the forest grid of ``target``.
+def forest_search(trainings: list[DataFrame], target: str) -> list[list[dict]]:
+    """Cross-validate the forest grid of ``target`` on each of several training tables.
 
-    MLlib has no minimum split size (only a minimum leaf size, and with 4 rows per
-    leaf a split needs 8 rows anyway), so grid points that differ only in
-    ``min_samples_split`` share one fit and one score.
+    Each fold fits one forest, the largest of the grid; the scores of all other grid
+    points come from cutting its trees. All folds of all tables are fitted side by side.
     """
     points = forest_points(target)
-    distinct = sorted({(p["n_estimators"], p["max_depth"], p["min_samples_leaf"]) for p in points})
-    estimator = models.random_forest()
-    grid = [
-        {estimator.numTrees: n, estimator.maxDepth: d, estimator.minInstancesPerNode: leaf}
-        for n, d, leaf in distinct
+    largest = models.random_forest(
+        max(p["n_estimators"] for p in points), max(p["max_depth"] for p in points), points[0]["min_samples_leaf"]
+    ).setCacheNodeIds(True).setMaxMemoryInMB(1024)
+    cuts = [Cut(p["n_estimators"], p["max_depth"], p["min_samples_split"]) for p in points]
+
+    def fold_scores(job: tuple[DataFrame, int]) -> list[float]:
+        rows, fold = job
+        return cut_scores(largest.fit(rows.where(F.col("fold") != fold)), rows.where(F.col("fold") == fold), cuts)
+
+    with ThreadPoolExecutor(CV_PARALLELISM) as pool:
+        scores = np.array(list(pool.map(fold_scores, itertools.product(trainings, range(CV_FOLDS)))))
+    scores = scores.reshape(len(trainings), CV_FOLDS, len(points))
+    return [
+        [{**p, "mean_test_score": float(m), "std_test_score": float(s)} for p, m, s in zip(points, own.mean(axis=0), own.std(axis=0), strict=True)]
+        for own in scores
     ]
-    means, stds = models.cross_validate(estimator, grid, training, CV_FOLDS, CV_PARALLELISM)
-    scores = {key: (m, s) for key, m, s in zip(distinct, means, stds)}
-    out = []
-    for p in points:
-        m, s = scores[(p["n_estimators"], p["max_depth"], p["min_samples_leaf"])]
-        out.append({**p, "mean_test_score": m, "std_test_score": s})
-    return out
 
 
 FOREST_RESULTS = T.StructType(
@@ -278,7 +283,7 @@ def random_forest_tuning(spark: SparkSession, data_dir: str, out_dir: str | None
     for target in TARGETS:
         presence = feature_tables.model_presence(spark, data_dir, target)
         training = materialised(held_out_days(features.raw_design_rows(presence, target)).where(~F.col("holdout")))
-        found = [{"target": target, **p} for p in forest_search(training, target)]
+        found = [{"target": target, **p} for p in forest_search([training], target)[0]]
         training.unpersist()
         part = spark.createDataFrame(found, FOREST_RESULTS)
         write_csv_report(part.drop("target"), f"{root}/RF_{target}_Results")
@@ -297,9 +302,9 @@ def random_forest_sweep(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = []
     for target in TARGETS:
         scaled, _ = design(spark, data_dir, target, 0.1)
-        for k in MULTIPLIERS:
-            training = training_rows(scaled, k)
-            found = [{"target": target, "multiplier": k, **p} for p in forest_search(training, target)]
+        trainings = [training_rows(scaled, k) for k in MULTIPLIERS]
+        for k, training, points in zip(MULTIPLIERS, trainings, forest_search(trainings, target), strict=True):
+            found = [{"target": target, "multiplier": k, **p} for p in points]
             training.unpersist()
             part = spark.createDataFrame(found, FOREST_SWEEP_RESULTS)
             write_csv_report(part.drop("target", "multiplier"), f"{root}/{target}_0.1_{k}_RF_Results")
@@ -308,6 +313,49 @@ def random_forest_sweep(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(rows, FOREST_SWEEP_RESULTS)
 
 
+# Every so many days, one is kept out of training to compare model families.
+COMPARED_DAY = 5
+
+
+def family_predictions(rows: DataFrame, target: str) -> DataFrame:
+    """``target, model, Date, label, prediction`` of every model family for every fifth day.
+
+    ``rows`` are design rows, one per day; the models learn from the other days.
+    """
+    # One row per calendar day, so one window over all of them is small.
+    numbered = rows.withColumn("held_out", F.row_number().over(Window.orderBy("Date")) % COMPARED_DAY == 0)
+    numbered = materialised(models.with_vectors(numbered))
+    training, tested = numbered.where(~F.col("held_out")), numbered.where("held_out")
+    forest = models.random_forest(300, 20, 4).fit(training)
+    boosted = models.gradient_boosting(100, 0.1, 5, 0.8).fit(training)
+    families = {
+        "baseline": tested.crossJoin(F.broadcast(training.agg(F.avg("label").alias("prediction")))),
+        "lasso": tested.crossJoin(F.broadcast(lasso.fit_lasso(training, [0.01]))).withColumn("prediction", lasso.linear_prediction()),
+        "random_forest": cut_predictions(forest, tested, [Cut(300, 20, 10)]),
+        "gradient_boosting": boosted.transform(tested),
+    }
+    found = [df.select(F.lit(target).alias("target"), F.lit(name).alias("model"), "Date", "label", "prediction") for name, df in families.items()]
+    return functools.reduce(DataFrame.union, found)
+
+
+def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score of four model families on days that they have never seen, for both targets.
+
+    Predictions for every held-out day are written to the Parquet table ``predictions``.
+    """
+    path = f"{results_dir(spark, out_dir, 'model_comparison')}/predictions"
+    summaries = []
+    for target in TARGETS:
+        rows, _ = design(spark, data_dir, target, 0.1)
+        family_predictions(rows, target).write.mode("append").parquet(path)
+        days = rows.count()
+        names = spark.createDataFrame([(target, m) for m in ("baseline", "lasso", "random_forest", "gradient_boosting")], "target string, model string")
+        tested = F.lit(days // COMPARED_DAY).cast("long")
+        summaries.append(names.select("*", (F.lit(days) - tested).alias("TrainDays"), tested.alias("TestDays")))
+    scores = spark.read.parquet(path).groupBy("target", "model").agg((-F.avg(models.ape())).alias("score"))
+    return functools.reduce(DataFrame.union, summaries).join(scores, ["target", "model"], "left")
+
+
 BOOSTING_RESULTS = T.StructType(
     [
         T.StructField("target", T.StringType()),
