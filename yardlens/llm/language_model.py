@@ -34,6 +34,8 @@ BUCKET_TOKENS = 1_000_000
 CHUNK_TOKENS, CHUNK_DOCUMENTS = 600_000, 30_000
 # Buckets that one task scores, so that fewer partial sums of a document travel.
 SCORED_TOGETHER = 8
+# Partial sums that a task holds before it adds up those of the same document.
+SUMMED_DOCUMENTS = 1_000_000
 # Bytes of text hashed at once.
 HASHED_BYTES = 1 << 20
 # A word is frequent if it fills this share of a bucket and is at least one token in MOST_FREQUENT.
@@ -48,6 +50,8 @@ _START, _END = mix64(np.array([71, 72], np.uint64))
 _DEALT = ["words", "repeats", "contexts", "places", "ids", "learnt"]
 _BUCKET = ["words", "pairs", "contexts", "tokens", "customers", "places", "ids"]
 _PACKED = "bucket int, payload binary"
+_SUMS = ["n_tokens", "n_known", "base_score", "score"]
+_SCORED = "id long, n_tokens long, n_known long, base_score double, score double"
 _TOTALS = "number int, customers long, tables long"
 
 
@@ -294,6 +298,25 @@ def _count(buckets: DataFrame, frequent: np.ndarray, before: Totals | None) -> T
     return totals
 
 
+def _bucket_sums(bucket: Bucket, totals: Totals) -> np.ndarray:
+    """Sums (rows as in ``_SUMS``) over the bucket's tokens of each of its documents."""
+    mean = np.zeros(len(bucket.word))
+    for i, (_, _, probability) in enumerate(bucket.sweeps(totals, BURN_IN + SAMPLES)):
+        mean += probability / SAMPLES if i >= BURN_IN else 0
+    seen = bucket.seen(totals)
+    norm = np.log10(totals.tokens + 0.1 * (totals.words + 1))
+    values = [None, (seen > 0)[bucket.word], (np.log10(seen + 0.1) - norm)[bucket.word], np.log10(mean)]
+    sums = [np.bincount(bucket.places, None if v is None else np.repeat(v, bucket.tokens), len(bucket.ids)) for v in values]
+    return np.stack(sums)
+
+
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of each document over several lists of documents."""
+    ids, place = np.unique(np.concatenate([ids for ids, _ in parts]), return_inverse=True)
+    sums = np.concatenate([sums for _, sums in parts], axis=1)
+    return ids, np.stack([np.bincount(place, row, len(ids)) for row in sums])
+
+
 def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of each whole text under a model learnt from the rows that ``learn`` selects.
 
@@ -315,27 +338,28 @@ def score_documents(documents: DataFrame, learn: Column, id_col: str = "doc_id",
     totals = _count(buckets, frequent, _count(buckets, frequent, None))
     shared = spark.sparkContext.broadcast(totals)
 
+    parts = -(-number // SCORED_TOGETHER)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = shared.value
-        norm = np.log10(totals.tokens + 0.1 * (totals.words + 1))
+        held = [(np.zeros(0, np.int64), np.zeros((len(_SUMS), 0)))]
         for bucket in _buckets(batches):
-            mean = np.zeros(len(bucket.word))
-            for i, (_, _, probability) in enumerate(bucket.sweeps(totals, BURN_IN + SAMPLES)):
-                mean += probability / SAMPLES if i >= BURN_IN else 0
-            seen = bucket.seen(totals)
-            values = {
-                "n_tokens": np.ones(len(mean)),
-                "n_known": seen[bucket.word] > 0,
-                "base_score": np.log10(seen + 0.1)[bucket.word] - norm,
-                "score": np.log10(mean),
-            }
-            sums = {k: np.bincount(bucket.places, np.repeat(v, bucket.tokens), len(bucket.ids)) for k, v in values.items()}
-            yield pa.RecordBatch.from_pydict({"id": bucket.ids} | {k: v.astype(np.int64) if k[0] == "n" else v for k, v in sums.items()})
+            held.append((bucket.ids, _bucket_sums(bucket, shared.value)))
+            if sum(len(ids) for ids, _ in held) > SUMMED_DOCUMENTS:
+                held = [_add_up(held)]
+        ids, sums = _add_up(held)
+        part = (mix64(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        for i in np.unique(part).tolist():
+            own = pa.RecordBatch.from_arrays([pa.array(x[part == i]) for x in (ids, *sums)], ["id", *_SUMS])
+            yield pa.RecordBatch.from_pydict({"part": np.array([i], np.int32), "payload": [_pack(own)]})
+
+    def merge(packed: pa.Table) -> dict:
+        rows = [_unpack(x) for x in packed.column("payload")]
+        ids, sums = _add_up([(r.column(0).to_numpy(), np.stack([c.to_numpy() for c in r.columns[1:]])) for r in rows])
+        return {"id": ids} | {k: v.round().astype(np.int64) if k[0] == "n" else v for k, v in zip(_SUMS, sums, strict=True)}
 
     together = buckets.coalesce(max(number // SCORED_TOGETHER, spark.sparkContext.defaultParallelism))
-    scored = together.mapInArrow(run, "id long, n_tokens long, n_known long, base_score double, score double")
-    sums = scored.groupBy("id").agg(*[F.sum(c).alias(c) for c in scored.columns[1:]])
-    return sums.select(
+    scored = map_groups(together.mapInArrow(run, "part int, payload binary"), ["part"], merge, _SCORED)
+    return scored.select(
         F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 

@@ -45,16 +45,18 @@ def draw_tables(
     inside = np.full(len(row), ROOM)
     inside[np.cumsum(rooms) - 1] = customers[many] - (rooms - 1) * ROOM
     tables = np.ones(len(row), np.int64)
+    # Single precision is enough to draw from the weights.
+    opening, growth, logs = (x.astype(np.float32) for x in (opening, growth, logs))
     order = np.argsort(inside, kind="stable")
     edges = np.searchsorted(inside[order], np.arange(2, ROOM + 2))
     for n, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True), 2):
         for start in range(a, b, max(CELLS // n, 1)):
             who = order[start : min(start + max(CELLS // n, 1), b)]
             own = many[row[who]]
-            weights = np.log1p(growth[own][:, None] * np.arange(n)) + np.log(opening[own])[:, None]
+            weights = np.log(opening[own, None] * (1 + growth[own, None] * np.arange(n, dtype=np.float32)))
             np.cumsum(weights, axis=1, out=weights)
             weights += logs[n, 1 : n + 1]
             weights = np.cumsum(np.exp(weights - weights.max(axis=1, keepdims=True)), axis=1)
-            tables[who] = 1 + (weights < rng.random((len(who), 1)) * weights[:, -1:]).sum(axis=1)
+            tables[who] = 1 + (weights < rng.random((len(who), 1), np.float32) * weights[:, -1:]).sum(axis=1)
     result[many] = np.bincount(row, tables)
     return result
