@@ -24,7 +24,7 @@ WINDOW = 64
 LEVELS = 1_000
 # A window is selected if it is the rarest in this many of the runs of 64 windows over it.
 POPULARITY = 16
-# Below this many bytes, runs of so many bytes are features instead.
+# Below this many bytes, runs of so many bytes are features instead; up to twice as many, both are.
 SHORT_TEXT, SHORT_WINDOW = 512, 12
 FILTER_BYTES = 256
 HASHES = 5
@@ -101,13 +101,20 @@ def fingerprint(raw: np.ndarray, levels: np.ndarray, ranks: np.ndarray) -> bytes
     """Chained Bloom filters of one text; each is headed by its number of features.
 
     Short texts have too few windows to choose from: all their runs of a few bytes
-    are features.
+    are features. Texts of middling length have filters of both kinds, so that two
+    nearly equal texts always share a kind.
     """
-    if len(raw) < SHORT_TEXT:
+    kinds = []
+    if len(raw) >= SHORT_TEXT:
+        kinds.append(np.lib.stride_tricks.sliding_window_view(raw, WINDOW)[_selected(levels, ranks)])
+    if len(raw) < 2 * SHORT_TEXT:
         padded = np.concatenate([raw, np.zeros(max(SHORT_WINDOW - len(raw), 0), np.uint8)])
-        rows = np.lib.stride_tricks.sliding_window_view(padded, SHORT_WINDOW)
-    else:
-        rows = np.lib.stride_tricks.sliding_window_view(raw, WINDOW)[_selected(levels, ranks)]
+        kinds.append(np.lib.stride_tricks.sliding_window_view(padded, SHORT_WINDOW))
+    return b"".join(_chain(rows) for rows in kinds)
+
+
+def _chain(rows: np.ndarray) -> bytes:
+    """Bloom filters of byte runs of one length, in text order."""
     weights = mix64(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
     hashes = mix64((_CODES[rows] * weights[: rows.shape[1]]).sum(axis=1, dtype=np.uint64))
     _, first = np.unique(hashes, return_index=True)
