@@ -24,7 +24,8 @@ WINDOW = 64
 LEVELS = 1_000
 # A window is selected if it is the rarest in this many of the runs of 64 windows over it.
 POPULARITY = 16
-# Below this many bytes, runs of so many bytes are features instead; up to twice as many, both are.
+# Below this many bytes, runs of so many bytes are features instead; up to a third more, both are:
+# texts that are three quarters alike differ no more in length.
 SHORT_TEXT, SHORT_WINDOW = 512, 12
 FILTER_BYTES = 256
 HASHES = 5
@@ -107,7 +108,7 @@ def fingerprint(raw: np.ndarray, levels: np.ndarray, ranks: np.ndarray) -> bytes
     kinds = []
     if len(raw) >= SHORT_TEXT:
         kinds.append(np.lib.stride_tricks.sliding_window_view(raw, WINDOW)[_selected(levels, ranks)])
-    if len(raw) < 2 * SHORT_TEXT:
+    if 3 * len(raw) < 4 * SHORT_TEXT:
         padded = np.concatenate([raw, np.zeros(max(SHORT_WINDOW - len(raw), 0), np.uint8)])
         kinds.append(np.lib.stride_tricks.sliding_window_view(padded, SHORT_WINDOW))
     return b"".join(_chain(rows) for rows in kinds)
