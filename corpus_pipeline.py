@@ -7,6 +7,8 @@ through Parquet in the shared checkpoint folder.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,24 @@ from yardlens.llm.labelled import score_texts
 from yardlens.session import new_work_dir
 
 
+def new_names(docs: DataFrame, count: int) -> list[str]:
+    """Names for the columns that an operator adds at the end, none of which the documents have."""
+    taken = {name.lower() for name in docs.columns}
+    return list(itertools.islice((name for i in itertools.count() if (name := f"added_{i}") not in taken), count))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below the threshold."""
     model = toxicity.fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_texts(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    [score] = new_names(docs, 1)
+    return score_texts(docs, model).toDF(*docs.columns, score).where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def cut_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that spread over many sources; every document stays."""
-    cleaned = line_dedup.remove_spread_lines(docs)
-    changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    [removed] = new_names(docs, 1)
+    cleaned = line_dedup.remove_spread_lines(docs).toDF(*docs.columns, removed)
+    changed = F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -37,8 +47,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put all documents in the order that meets the sources' target weights."""
-    places = ["mix_slot", "mix_order"]
-    return mixing.mix_sources(docs).repartitionByRange(*places).sortWithinPartitions(*places).select(*docs.columns)
+    places = new_names(docs, 2)
+    mixed = mixing.mix_sources(docs).toDF(*docs.columns, *places)
+    return mixed.repartitionByRange(*places).sortWithinPartitions(*places).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
