@@ -47,6 +47,18 @@ def test_texts_without_letters_have_no_language(spark):
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "und", 2: "und", 3: "und", 4: "xx", 5: "yy"}
 
 
+def test_scripts_with_thousands_of_letters_are_told_apart(spark):
+    rng = np.random.default_rng(5)
+    # Made-up languages: words of letters that both use, in other combinations.
+    letters = [chr(0x4E00 + i) for i in range(1_500)]
+    words = {name: ["".join(rng.choice(letters, 3)) for _ in range(800)] for name in ("ja", "zh")}
+    model = language_id.fit_languages({name: "".join(rng.choice(own, 8_000)) for name, own in words.items()})
+    rows = [(i, "".join(rng.choice(words["jazh"[i % 2 * 2 :][:2]], 20))) for i in range(40)] + [(40, "漢 and 1 😀")]
+    found = {r.doc_id: r for r in language_id.predict_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert all(found[i].lang_pred == ("ja", "zh")[i % 2] and found[i].score > 0.9 for i in range(40))
+    assert found[40].lang_pred in words
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = np.array([0, 1, 0, 0, 1, 1, 0])
     moves = language_id.suffix_automaton(text, 2)

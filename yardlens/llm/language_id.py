@@ -11,12 +11,15 @@ phrase ended there.
 
 from __future__ import annotations
 
+import math
+import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yardlens.llm.labelled import id_remainder
@@ -26,6 +29,8 @@ from yardlens.llm.text_arrays import text_chunks
 TRAIN_CHARS = 60_000
 DOCUMENT_CHARS = 600
 SEGMENT = 128
+# Letters with a symbol of their own; rarer ones, as in Chinese, are written as two symbols.
+COMMON_LETTERS = 200
 UNKNOWN = "und"
 
 
@@ -66,14 +71,15 @@ def suffix_automaton(symbols: np.ndarray, alphabet: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Symbol of every code point, and a parsing table for each language.
+    """Symbols of every code point, and a parsing table for each language.
 
-    A table entry is twice the next state, plus one if a phrase ends before the
+    A code point has one symbol, or two where ``second`` is not 0. A table entry is twice the next state, plus one if a phrase ends before the
     symbol; the last symbol pads segments and never ends a phrase.
     """
 
     languages: list[str]
-    symbols: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
     tables: list[np.ndarray]
 
     @property
@@ -82,14 +88,16 @@ class LanguageModel:
 
     def phrases(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases that each text needs in each language."""
+        values, ends = spell(codes, self.first, self.second)
+        offsets = ends[offsets]
         sizes = np.diff(offsets)
         parts = -(-sizes // SEGMENT)
         owner = np.repeat(np.arange(len(sizes)), parts)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
         start = offsets[owner] + place * SEGMENT
         inside = start[:, None] + np.arange(SEGMENT)
-        values = np.append(self.symbols[np.minimum(codes, len(self.symbols) - 1)], self.padding)
-        grid = values[np.where(inside < offsets[owner + 1][:, None], inside, len(codes))].T.astype(np.int32)
+        padded = np.append(values, np.uint16(self.padding))
+        grid = padded[np.where(inside < offsets[owner + 1][:, None], inside, len(values))].T.astype(np.int32)
         counts = np.zeros((len(self.languages), len(sizes)))
         for k, table in enumerate(self.tables):
             flat, width = table.ravel(), table.shape[1]
@@ -103,29 +111,48 @@ class LanguageModel:
         return counts
 
 
+def spell(codes: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of a run of code points, and the number of symbols before each code point and after the last."""
+    more = second[codes]
+    ends = np.arange(len(codes) + 1)
+    if not more.any():
+        return first[codes], ends
+    ends[1:] += np.cumsum(more > 0)
+    symbols = np.zeros(ends[-1], np.uint16)
+    symbols[ends[:-1]] = first[codes]
+    symbols[ends[1:][more > 0] - 1] = more[more > 0]
+    return symbols, ends
+
+
 def fit_languages(texts: dict[str, str]) -> LanguageModel:
-    """Build the automata from one training text per language."""
-    joined = "".join(texts.values()).lower()
-    letters = sorted({c for c in joined if c.isalpha()})
+    """Build the automata from one training text per language.
+
+    Every letter of the training texts is told apart, whatever its script.
+    """
+    counts = Counter(c for c in "".join(texts.values()).lower() if c.isalpha())
+    letters = sorted(counts, key=lambda c: (-counts[c], c))
+    rare = max(len(letters) - COMMON_LETTERS, 0)
+    base = math.isqrt(rare - 1) + 1 if rare else 0
+    common = len(letters) - rare
     # 0: not a letter; 1: a letter that no training text has; then the letters.
-    symbols = np.ones(0x3000, np.uint8)
-    for code in range(len(symbols)):
-        if not chr(code).isalpha():
-            symbols[code] = 0
-    for i, letter in enumerate(letters[:250]):
+    first = np.fromiter((chr(code).isalpha() for code in range(sys.maxunicode + 1)), np.uint16, sys.maxunicode + 1)
+    second = np.zeros_like(first)
+    for i, letter in enumerate(letters):
         for form in {letter, letter.upper()}:
-            if len(form) == 1 and ord(form) < len(symbols):
-                symbols[ord(form)] = i + 2
-    width = min(len(letters), 250) + 3
+            if len(form) == 1:
+                high, low = divmod(i - common, base) if i >= common else (i - common, 0)
+                first[ord(form)] = common + 2 + high
+                second[ord(form)] = common + 2 + base + low if i >= common else 0
+    width = common + 2 * base + 3
     tables = []
     for text in texts.values():
         codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        moves = suffix_automaton(symbols[np.minimum(codes, len(symbols) - 1)], width)
+        moves = suffix_automaton(spell(codes, first, second)[0][:TRAIN_CHARS], width)
         again = np.where(moves[0] >= 0, moves[0], 0) * 2 + 1
         table = np.where(moves >= 0, moves * 2, again).astype(np.int32)
         table[:, -1] = np.arange(len(table)) * 2
         tables.append(table)
-    return LanguageModel(list(texts), symbols, tables)
+    return LanguageModel(list(texts), first, second, tables)
 
 
 def training_texts(documents: DataFrame, use: Column) -> dict[str, str]:
@@ -135,17 +162,19 @@ def training_texts(documents: DataFrame, use: Column) -> dict[str, str]:
     """
     excerpt = F.substring("text", F.greatest(F.lit(1), (F.length("text") - DOCUMENT_CHARS) / 2).cast("int"), F.lit(DOCUMENT_CHARS))
     usable = documents.where(use & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = [r.lang for r in usable.select("lang").distinct().orderBy("lang").collect()]
-    chosen = {}
-    for language in languages:
-        rows = (
-            usable.where(F.col("lang") == language)
-            .select(F.xxhash64("doc_id").alias("order"), "doc_id", excerpt.alias("excerpt"))
-            .orderBy("order", "doc_id", "excerpt")
-            .limit(2 * TRAIN_CHARS // DOCUMENT_CHARS)
-            .collect()
-        )
-        chosen[language] = "\n".join(dict.fromkeys(r.excerpt for r in rows))[:TRAIN_CHARS]
+    # Spark keeps only the first rows of each language before it shuffles them.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id", "excerpt"))
+    rows = (
+        usable.select("lang", F.xxhash64("doc_id").alias("order"), "doc_id", excerpt.alias("excerpt"))
+        .withColumn("place", place)
+        .where(F.col("place") <= 2 * TRAIN_CHARS // DOCUMENT_CHARS)
+        .orderBy("lang", "place")
+        .collect()
+    )
+    excerpts: dict[str, dict[str, None]] = {}
+    for row in rows:
+        excerpts.setdefault(row.lang, {})[row.excerpt] = None
+    chosen = {language: "\n".join(found)[:TRAIN_CHARS] for language, found in excerpts.items()}
     return {language: text for language, text in chosen.items() if any(c.isalpha() for c in text)}
 
 
