@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 50_000
+# Most blocks of a schedule, but for one more per source; larger tables get larger blocks.
+MAX_BLOCKS = 2_000_000
 # Blocks in a row of the schedule table.
 BLOCKS_PER_ROW = 1_000
 # Default weights flatten the sources' sizes by this power.
@@ -75,8 +77,9 @@ def mix_sources(
 
     Adds ``mix_slot``, the block's place in the output, and ``mix_order``, the
     document's place inside its source; sorted by both, any stretch holds each source
-    within one block of its share until a source runs out. A block that a long
-    document fills alone leaves a gap in the slots. No row is dropped or repeated.
+    within one block of its share until a source runs out. A block has ``block_chars``
+    characters, or more if the longest document has or ``MAX_BLOCKS`` would not hold the
+    table. No row is dropped or repeated.
 
     ``weights`` maps source names to positive numbers. Sources without a weight, and
     all sources if it is None, get their size to the power 0.5, scaled to the mean of
@@ -95,7 +98,9 @@ def mix_sources(
         F.coalesce(F.length(F.col(f"`{text_col}`")), F.lit(0)).cast("long").alias("mix_size"),
         whole_row.alias("mix_hash"),
     )
-    sizes = placed.groupBy("mix_source").agg(F.sum("mix_size").alias("chars"), F.count("*").alias("rows")).collect()
+    sizes = placed.groupBy("mix_source").agg(
+        F.sum("mix_size").alias("chars"), F.count("*").alias("rows"), F.max("mix_size").alias("longest")
+    ).collect()
     if not sizes:
         return documents.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_order": F.lit(0).cast("long")})
     sizes.sort(key=lambda r: (r.mix_source is None, r.mix_source or ""))
@@ -103,6 +108,7 @@ def mix_sources(
     known = [i for i, r in enumerate(sizes) if r.mix_source in given]
     scale = sum(given[sizes[i].mix_source] for i in known) / sum(natural[i] for i in known) if known else 1.0
     target = {i: given.get(r.mix_source, natural[i] * scale) for i, r in enumerate(sizes)}
+    block_chars = max(block_chars, *(r.longest for r in sizes), sum(r.chars for r in sizes) // MAX_BLOCKS)
     blocks = {i: r.chars // block_chars + 1 for i, r in enumerate(sizes)}
 
     sources = spark.createDataFrame(
