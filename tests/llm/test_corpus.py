@@ -113,3 +113,26 @@ def test_page_text(spark):
     assert found[1] == "Tést & title One two three Four five"
     assert all(found[i] == f"page{i} has a text of its own, number{i}" for i in range(2, 6))
     assert (found[7], found[8], found[9]) == ("", "", "plain text <here")
+
+
+def test_articles_inside_wrappers_with_boilerplate_names(spark):
+    article = "<article><p>the story</p><div class='comments'><article>me too</article></div></article>"
+    pages = [
+        f"<div class='content with-sidebar'><nav>menu</nav>{article}</div><aside><article>teaser</article></aside>",
+        f"<div class='no-header'><div id='main-menu-open'>{article}</div></div>",
+        "<div class='with-sidebar'><article>the story</article><div class='comments'><article>me too</article></div></div>",
+        f"<div class='sidebar'><article>teaser</article></div>{article}",
+    ]
+    rows = [(i, f"http://a.com/{i}", page) for i, page in enumerate(pages)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(4), "the story")
+
+
+def test_mixing_blocks_hold_the_longest_document(spark):
+    rows = [(i, "x" * (900 if i % 7 == 0 else 50), "ab"[i % 2]) for i in range(400)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"a": 1, "b": 1}, block_chars=100).collect()
+    sizes = {"a": 0, "b": 0}
+    for row in sorted(mixed, key=lambda r: (r.mix_slot, r.mix_order)):
+        sizes[row.source] += len(row.text)
+        # One block, and the part of a document that reaches over its end.
+        assert abs(sizes["a"] - sizes["b"]) <= 2 * 900
