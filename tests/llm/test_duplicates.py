@@ -93,5 +93,26 @@ def test_sketches_merge_to_the_sketch_of_the_union():
     assert np.array_equal(merge(sketch(items[:250]), sketch(items[200:])), sketch(items))
 
 
+def test_bands_keep_unrelated_texts_apart_at_every_size():
+    for documents in 10 ** np.arange(12):
+        length, rounds = text_dedup.plan_bands(int(documents))
+        assert text_dedup.false_partners(int(documents), length, rounds) <= 0.2
+        assert text_dedup.missed_chance(length, rounds, 0.75) <= 2e-4
+
+
+def test_bands_meet_as_often_as_planned():
+    rng = np.random.default_rng(6)
+    sketches = []
+    for _ in range(300):
+        items = rng.integers(0, 2**64, 230, np.uint64)
+        # 150 of 230 items shared: 65% alike.
+        sketches += [sketch(items[:190]), sketch(items[40:])]
+    for length, rounds in ((6, 1), (9, 2)):
+        bands = text_dedup._bands(np.stack(sketches), length, rounds)
+        missed = np.mean([not (a == b).any() for a, b in zip(bands[::2], bands[1::2], strict=True)])
+        assert abs(missed - text_dedup.missed_chance(length, rounds, 150 / 230)) < 0.08
+        assert not any((a == b).any() for a, b in zip(bands[1:-1:2], bands[2::2], strict=True))
+
+
 def test_star_roots():
     assert groups.star_roots(5, np.array([3, 1]), np.array([4, 3])).tolist() == [0, 1, 2, 1, 1]

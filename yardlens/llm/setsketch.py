@@ -12,8 +12,10 @@ import numpy as np
 
 from yardlens.llm.text_arrays import mix64
 
-BASE = 1.2
+BASE = 1.11
 REGISTERS = 252
+# Registers run from 0, for the largest value that 32 bits give, to 250, for the least.
+_ZERO = 30
 _TOP = 250
 _FACTORS = (mix64(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _OFFSETS = (mix64(np.arange(1001, REGISTERS + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -27,7 +29,7 @@ def sketch(items: np.ndarray) -> np.ndarray:
         values = (folded[start : start + 512, None] ^ _OFFSETS) * _FACTORS
         np.minimum(least, values.min(axis=0), out=least)
     exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**32)
-    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, _TOP).astype(np.uint8)
+    return np.clip(np.floor(_ZERO - np.log(exponential) / np.log(BASE)), 0, _TOP).astype(np.uint8)
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -47,6 +49,11 @@ def _log_likelihood(jaccard: float, share: np.ndarray, more: np.ndarray, less: n
     return more * np.log(larger) + less * np.log(smaller) + (REGISTERS - more - less) * np.log(equal)
 
 
+def equal_chance(jaccard: float) -> float:
+    """Chance that a register is equal in two sets of one size."""
+    return float(1 - 2 * _order_chance(np.array((1 - jaccard) / 2)))
+
+
 def may_reach(
     one: np.ndarray, one_size: int, others: np.ndarray, other_sizes: np.ndarray, jaccard: float, slack: float = 12.0
 ) -> np.ndarray:

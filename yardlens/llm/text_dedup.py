@@ -9,6 +9,8 @@ Documents with equal sets are compared once.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,24 +20,61 @@ from pyspark.sql import functions as F
 
 from yardlens.llm.components import connected_components
 from yardlens.llm.groups import COMPARISON, comparisons, map_groups, star_roots
-from yardlens.llm.setsketch import may_reach, sketch
+from yardlens.llm.setsketch import REGISTERS, equal_chance, may_reach, sketch
 from yardlens.llm.text_arrays import mix64, shingle_sets, text_chunks, utf8_buffer
 from yardlens.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-# Bands of 6 registers: a pair at 75% similarity meets in one of 42 with a chance over 0.9999.
+# Shortest band, in registers.
 BAND = 6
+# Chance of a pair at the least similarity to share no band, and unrelated documents
+# that share a band with one document, on average.
+MISSED = 2e-4
+FALSE_PARTNERS = 0.2
+# Most cuts of the registers; only similarities below about a half need as many.
+MAX_ROUNDS = 64
 BLOCK_ROWS = 1_000
 
 
-def _sketcher(words: int):
+def missed_chance(length: int, rounds: int, similarity: float) -> float:
+    """Chance that two sets of this similarity share no band."""
+    equal, bands = equal_chance(similarity), REGISTERS // length
+    if rounds == 1:
+        return (1 - equal**length) ** bands
+    # Rounds cut the same registers, so they depend on how many of them are equal.
+    return sum(
+        math.comb(REGISTERS, n) * equal**n * (1 - equal) ** (REGISTERS - n) * (1 - (n / REGISTERS) ** length) ** (bands * rounds)
+        for n in range(REGISTERS + 1)
+    )
+
+
+def false_partners(documents: int, length: int, rounds: int) -> float:
+    """Unrelated documents that share a band with one document, at worst (sets of one size)."""
+    return documents * rounds * (REGISTERS // length) * equal_chance(0.0) ** length
+
+
+def plan_bands(documents: int, similarity: float = PERCENT / 100) -> tuple[int, int]:
+    """Length of the bands, and how often the registers are cut into bands, for a table of this size.
+
+    Chance meetings grow with the table. Longer bands prevent them, and cutting the
+    registers again in another order makes up for the similar pairs that these miss.
+    """
+    length = BAND
+    while True:
+        rounds = next(r for r in itertools.count(1) if missed_chance(length, r, similarity) <= MISSED or r == MAX_ROUNDS)
+        if false_partners(documents, length, rounds) <= FALSE_PARTNERS:
+            return length, rounds
+        length += 1
+
+
+def _sketcher(words: int, length: int, rounds: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_chunks(whole, "text"):
                 sets = shingle_sets(*utf8_buffer(batch.column("text")), words)
                 filled = [sketch(items) for items in sets if len(items)]
-                found = iter(_bands(np.stack(filled)) if filled else ())
+                found = iter(_bands(np.stack(filled), length, rounds) if filled else ())
                 bands = [next(found) if len(items) else None for items in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -50,10 +89,12 @@ def _sketcher(words: int):
     return run
 
 
-def _bands(registers: np.ndarray) -> np.ndarray:
+def _bands(registers: np.ndarray, length: int, rounds: int) -> np.ndarray:
     """One hash per band of registers; the band's number enters it."""
-    bands = registers.reshape(len(registers), -1, BAND).astype(np.uint64)
-    weights = mix64(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
+    used = REGISTERS // length * length
+    orders = [np.arange(used), *(np.random.default_rng(r).permutation(REGISTERS)[:used] for r in range(1, rounds))]
+    bands = registers[:, np.concatenate(orders)].reshape(len(registers), -1, length).astype(np.uint64)
+    weights = mix64(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
     place = np.arange(1, bands.shape[1] + 1, dtype=np.uint64) << np.uint64(32)
     return mix64(mix64((bands * weights).sum(axis=2, dtype=np.uint64)) + place).view(np.int64)
 
@@ -116,7 +157,8 @@ def near_duplicate_texts(
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = texts.mapInArrow(_sketcher(words), "id long, n_shingles long, key binary, bands array<long>").checkpoint()
+    length, rounds = plan_bands(texts.count(), percent / 100)
+    sketched = texts.mapInArrow(_sketcher(words, length, rounds), "id long, n_shingles long, key binary, bands array<long>").checkpoint()
     sets = sketched.where("key is not null and id is not null")
     equal = sets.groupBy("key").agg(F.min("id").alias("first"))
     distinct = sets.join(equal.select("key", F.col("first").alias("id")), ["key", "id"]).select("id", F.explode("bands").alias("band"))
