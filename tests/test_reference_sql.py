@@ -51,6 +51,9 @@ JOBS = {
     "top_features": feature_tables.top_features,
     "top_features_price": feature_tables.top_features_price,
     "year_model_sales_lift": yard_reports.year_model_sales_lift,
+    "stay_survival": yard_reports.stay_survival,
+    "revenue_change_by_part": sales_reports.revenue_change_by_part,
+    "part_demand_by_vehicle": yard_reports.part_demand_by_vehicle,
     "daily_sales_reconciliation": sales_reports.daily_sales_reconciliation,
     "catalogue_name_map": sales_reports.catalogue_name_map,
     "standardize_features": feature_tables.standardize_features,
@@ -79,6 +82,7 @@ ODD = [
     "pair_affinity_report", "part_top_partners", "part_mean_price", "transaction_pair_value",
     "complete_added_value", "pooled_pair_value", "neg_mape_baseline",
     "year_model_sales_lift", "daily_sales_reconciliation", "catalogue_name_map",
+    "stay_survival", "revenue_change_by_part", "part_demand_by_vehicle",
 ]
 
 

@@ -98,6 +98,24 @@ def coefficient_table(spark: SparkSession, model, names: list[str]) -> DataFrame
     return spark.createDataFrame(rows, schema)
 
 
+def coefficient_signs(fits: DataFrame, names: list[str]) -> DataFrame:
+    """Every fit's coefficients by feature name, and in how many fits each is above or below 0.
+
+    ``fits`` has ``LeftOut``, ``weights`` in the order of ``names``, and ``intercept``.
+    """
+    from pyspark.sql import Window
+
+    all_names = F.array(*[F.lit(name) for name in [*names, "(intercept)"]])
+    weights = F.concat("weights", F.array("intercept"))
+    rows = fits.select("LeftOut", F.inline(F.arrays_zip(all_names.alias("feature"), weights.alias("Coefficient"))))
+    fits_of = Window.partitionBy("feature")
+    return rows.select(
+        "LeftOut", "feature", "Coefficient",
+        F.count_if(F.col("Coefficient") > 0).over(fits_of).alias("PositiveFits"),
+        F.count_if(F.col("Coefficient") < 0).over(fits_of).alias("NegativeFits"),
+    )
+
+
 def rank_coefficients(coefficients: DataFrame) -> DataFrame:
     """Rank features by signed coefficient (largest = 1, ties share the lowest rank), worst first.
 

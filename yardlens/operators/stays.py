@@ -9,7 +9,7 @@ narrow projection over the distributed stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yardlens.functions.columns import UNKNOWN
@@ -105,3 +105,24 @@ def approx_stay_quantiles(stays: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[0].cast("int").alias("P50"),
         F.col("q")[1].cast("int").alias("P90"),
     )
+
+
+def stay_survival(vehicles: DataFrame) -> DataFrame:
+    """Share of each model's vehicles still on the yard after so many days (Kaplan-Meier).
+
+    Vehicles that were not removed count as at risk up to the last day that the extract
+    knows. Vehicles without an entry day, or removed before it, are left out. Stays are
+    counted per model and length first, so the windows see at most one row per day.
+    """
+    days = stay_days(vehicles)
+    last = days.agg(F.greatest(F.max("YardEnterDate"), F.max("YardRemovalDate"))).scalar()
+    stay = F.coalesce("DaysOnYard", F.datediff(last, "YardEnterDate"))
+    counted = (
+        days.where(F.col("YardEnterDate").isNotNull() & (F.col("DaysOnYard").isNull() | (F.col("DaysOnYard") >= 0)))
+        .groupBy(model_feature().alias("feature"), stay.cast("int").alias("Days"))
+        .agg(F.count(F.lit(1)).alias("Vehicles"), F.count("DaysOnYard").alias("Removed"))
+    )
+    longest_first = Window.partitionBy("feature").orderBy(F.desc("Days"))
+    left = F.product(1 - F.col("Removed") / F.col("AtRisk")).over(Window.partitionBy("feature").orderBy("Days"))
+    at_risk = counted.withColumn("AtRisk", F.sum("Vehicles").over(longest_first))
+    return at_risk.withColumn("ShareLeft", left).where("Removed > 0").select("feature", "Days", "AtRisk", "Removed", "ShareLeft")

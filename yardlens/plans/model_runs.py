@@ -131,6 +131,18 @@ def coefficient_report_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_report(spark, data_dir, "TotalPrice")
 
 
+def coefficient_stability(spark: SparkSession, data_dir: str, alpha: float = 0.01) -> DataFrame:
+    """LASSO coefficients with each calendar quarter left out once, and how often each is above or below 0.
+
+    The fits are dealt out over the executors. With fewer than two quarters there is no row.
+    """
+    rows, names = design(spark, data_dir, "TotalPartsSold", 0.1)
+    rows = rows.withColumn("quarter", F.trunc("Date", "quarter"))
+    left_out = rows.select(F.col("quarter").alias("LeftOut")).distinct()
+    training = rows.join(F.broadcast(left_out), F.col("quarter") != F.col("LeftOut"))
+    return models.coefficient_signs(lasso.fit_lasso(training, [alpha], ["LeftOut"]), names)
+
+
 def held_out_days(rows: DataFrame) -> DataFrame:
     return split_rows(rows, 1, by_copy=False)
 

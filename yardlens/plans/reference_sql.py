@@ -295,6 +295,48 @@ SELECT target, feature, COUNT(*) FILTER (n > 0) AS PresentDays, COUNT(*) FILTER
        CASE WHEN MIN(n) < MAX(n) AND MIN(y) < MAX(y) THEN ROUND(CORR(n, y), 4) END AS Correlation
 FROM both_targets GROUP BY 1, 2"""
 
+STAY_SURVIVAL_SQL = """WITH v AS (SELECT DISTINCT * FROM vehicles),
+d AS (SELECT COALESCE(Model, 'UNKNOWN') AS feature, CAST(YardDtTm AS DATE) AS e, CAST(CrushDtTm AS DATE) AS r FROM v),
+last_day AS (SELECT GREATEST(MAX(e), MAX(r)) AS day FROM d),
+s AS (SELECT feature, COALESCE(r, day) - e AS stay, r IS NOT NULL AS gone FROM d, last_day WHERE e IS NOT NULL AND (r IS NULL OR r >= e)),
+n AS (
+  SELECT g.feature, g.stay AS Days, COUNT(*) AS AtRisk, COUNT(*) FILTER (s.gone AND s.stay = g.stay) AS Removed
+  FROM (SELECT DISTINCT feature, stay FROM s WHERE gone) g JOIN s ON s.feature = g.feature AND s.stay >= g.stay
+  GROUP BY 1, 2)
+SELECT feature, CAST(Days AS INTEGER) AS Days, AtRisk, Removed,
+       PRODUCT(1 - Removed / AtRisk) OVER (PARTITION BY feature ORDER BY Days) AS ShareLeft
+FROM n"""
+
+REVENUE_CHANGE_BY_PART_SQL = f"""WITH m AS ({MONTHLY_PART_SALES_SQL}),
+span AS (SELECT MIN(Month) + INTERVAL 12 MONTH AS lo, MAX(Month) AS hi FROM m),
+ago AS (SELECT CAST(Month + INTERVAL 12 MONTH AS DATE) AS Month, PartName, Units, Revenue FROM m),
+b AS (
+  SELECT COALESCE(m.Month, ago.Month) AS Month, COALESCE(m.PartName, ago.PartName) AS PartName,
+         COALESCE(m.Units, 0) AS u, COALESCE(ago.Units, 0) AS v, COALESCE(m.Revenue, 0) AS now, COALESCE(ago.Revenue, 0) AS before
+  FROM m FULL JOIN ago ON m.Month = ago.Month AND m.PartName = ago.PartName),
+x AS (SELECT *, CAST((u - v) * CAST(before * 100 AS BIGINT) AS HUGEINT) AS c FROM b, span WHERE Month BETWEEN lo AND hi),
+y AS (SELECT *, CASE WHEN u > 0 AND v > 0 THEN CAST(SIGN(c) * ((2 * ABS(c) + v) // (2 * v)) AS DECIMAL(28,0)) / 100 ELSE 0 END AS volume FROM x)
+SELECT Month, PartName, CAST(now AS DECIMAL(28,2)) AS Revenue, CAST(before AS DECIMAL(28,2)) AS RevenueYearAgo,
+       CAST(volume AS DECIMAL(28,2)) AS VolumeEffect,
+       CAST(CASE WHEN u > 0 AND v > 0 THEN now - before - CAST(volume AS DECIMAL(28,2)) ELSE 0 END AS DECIMAL(28,2)) AS PriceEffect,
+       CAST(CASE WHEN u > 0 AND v > 0 THEN 0 ELSE now - before END AS DECIMAL(28,2)) AS RangeEffect
+FROM y"""
+
+PART_DEMAND_BY_VEHICLE_SQL = f"""WITH presence AS ({PRESENCE_COUNT_MODEL_SQL}),
+{BASKET_LINES_CTE},
+sold AS (
+  SELECT p.LongName AS PartName, CAST(s.CreDtTm AS DATE) AS Date, COUNT(*) AS n
+  FROM lines s JOIN parts p ON p.PartRno = s.PartRno
+  WHERE s.PartRno <> 285 AND s.Qty IS NOT NULL AND p.LongName IS NOT NULL AND CAST(s.CreDtTm AS DATE) IN (SELECT Date FROM presence)
+  GROUP BY 1, 2),
+grid AS (
+  SELECT names.PartName, presence.feature, presence.value AS x, COALESCE(sold.n, 0) AS y
+  FROM (SELECT DISTINCT PartName FROM sold) names CROSS JOIN presence
+  LEFT JOIN sold ON sold.PartName = names.PartName AND sold.Date = presence.Date)
+SELECT PartName, feature, SUM(y)::BIGINT AS PartsSold,
+       CASE WHEN MIN(x) < MAX(x) AND MIN(y) < MAX(y) THEN ROUND(CORR(x, y), 4) END AS Correlation
+FROM grid GROUP BY 1, 2"""
+
 DAILY_SALES_RECONCILIATION_SQL = """WITH numbered AS (
   SELECT *, row_number() OVER (PARTITION BY PosSaleDtlRno) AS copy FROM pos_sale_details),
 classed AS (
@@ -403,6 +445,9 @@ def reference_sql() -> dict[str, str]:
         "top_features": TOP_FEATURES_SQL,
         "top_features_price": TOP_FEATURES_PRICE_SQL,
         "year_model_sales_lift": YEAR_MODEL_SALES_LIFT_SQL,
+        "stay_survival": STAY_SURVIVAL_SQL,
+        "revenue_change_by_part": REVENUE_CHANGE_BY_PART_SQL,
+        "part_demand_by_vehicle": PART_DEMAND_BY_VEHICLE_SQL,
         "daily_sales_reconciliation": DAILY_SALES_RECONCILIATION_SQL,
         "catalogue_name_map": CATALOGUE_NAME_MAP_SQL,
         "standardize_features": STANDARDIZE_FEATURES_SQL,

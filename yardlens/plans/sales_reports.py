@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlens.operators import catalogue, reconciliation, sales
+from yardlens.operators import catalogue, reconciliation, revenue_change, sales
 from yardlens.plans import inputs
 from yardlens.session import new_work_dir
 from yardlens.sources.tables import read_parts, read_sale_lines
@@ -46,6 +46,11 @@ def monthly_part_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_part_sales(inputs.named_lines(spark, data_dir))
 
 
+def revenue_change_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each part's monthly revenue against a year earlier, split into volume, price and range effects."""
+    return revenue_change.revenue_change(monthly_part_sales(spark, data_dir))
+
+
 def approx_daily_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated receipts per day, the yard's daily customer traffic."""
     return sales.approx_daily_receipts(read_sale_lines(spark, data_dir))

@@ -6,9 +6,9 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlens.operators import lift, presence, stays
+from yardlens.operators import demand, lift, presence, stays
 from yardlens.plans import inputs
-from yardlens.sources.tables import read_vehicles
+from yardlens.sources.tables import read_parts, read_sale_lines, read_vehicles
 
 
 def vehicle_stays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,17 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.approx_stay_quantiles(inputs.vehicle_stays(spark, data_dir))
 
 
+def stay_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vehicles of each model last on the yard, counting those still there."""
+    return stays.stay_survival(read_vehicles(spark, data_dir))
+
+
+def part_demand_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each part's daily sales with the vehicles of each model on the yard."""
+    part_sales = demand.daily_part_sales(read_sale_lines(spark, data_dir), read_parts(spark, data_dir))
+    return demand.part_demand(presence_count_model(spark, data_dir), part_sales)
+
+
 def presence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary day × model presence with daily parts sold (the default mode)."""
     return inputs.presence_table(spark, data_dir, "binary", "model", "TotalPartsSold")
