@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardlens.operators import catalogue, reconciliation, revenue_change, sales
+from yardlens.operators import catalogue, forecast, reconciliation, revenue_change, sales
 from yardlens.plans import inputs
 from yardlens.session import new_work_dir
-from yardlens.sources.tables import read_parts, read_sale_lines
+from yardlens.sources.tables import read_parts, read_sale_lines, read_vehicles
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def revenue_change_by_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_change.revenue_change(monthly_part_sales(spark, data_dir))
 
 
+def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts sold per day of the coming month, and what earlier forecasts would have been."""
+    return forecast.sales_forecast(inputs.daily_sales(spark, data_dir), read_vehicles(spark, data_dir))
+
+
 def approx_daily_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated receipts per day, the yard's daily customer traffic."""
     return sales.approx_daily_receipts(read_sale_lines(spark, data_dir))
