@@ -3,7 +3,8 @@
 import pytest
 
 from compare import duck_rows
-from yardlens.plans import basket_reports, feature_tables, sales_reports, yard_reports
+from yardlens.operators import baskets
+from yardlens.plans import basket_reports, feature_tables, inputs, sales_reports, yard_reports
 from yardlens.plans.reference_sql import BASKET_LINES_CTE, POPULARITY_CTE, STAYS_CTE
 
 
@@ -70,3 +71,13 @@ def test_top_pairs_within_bounds(spark, sf_small):
         assert exact[(r["Part1"], r["Part2"])] >= hundredth - 0.002 * w
     returned = {(r["Part1"], r["Part2"]) for r in got}
     assert all(k in returned for k, c in exact.items() if c > hundredth + 0.002 * w)
+
+
+def test_top_pairs_of_a_small_sketch_stay_within_its_error(spark, sf_small):
+    lines = inputs.named_lines(spark, sf_small)
+    exact = {(r["Part1"], r["Part2"]): r["Count"] for r in baskets.pair_counts(lines, include_zero=False).collect()}
+    tracked = 500
+    assert len(exact) > 2 * tracked
+    got = baskets.approx_top_pairs(lines, 10, tracked).collect()
+    allowed = 2.7 * sum(exact.values()) / tracked
+    assert all(abs(r["Count"] - exact[(r["Part1"], r["Part2"])]) <= allowed for r in got)

@@ -36,7 +36,6 @@ JOBS = {
     "pair_counts": basket_reports.pair_counts,
     "pair_count_report": basket_reports.pair_count_report,
     "directed_pairs": basket_reports.directed_pairs,
-    "approx_top_pairs": basket_reports.approx_top_pairs,
     "part_totals": basket_reports.part_totals,
     "enrich_lines": basket_reports.enrich_lines,
     "pair_affinity_report": basket_reports.pair_affinity_report,

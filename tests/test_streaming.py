@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import compare
+from frames import sale_lines
 from yardlens.operators import affinity, baskets, sales, stays
 from yardlens.sources.schemas import SALE_LINES, VEHICLES
 from yardlens.sources.tables import read_parts, read_sale_lines, read_vehicles
@@ -184,3 +185,19 @@ def test_an_interrupted_merge_run_changes_nothing(spark, sf_small, tmp_path, mon
     merge.merge_daily_sales(spark, lines, parts, store)
     expected = sales.daily_sales(lines, parts).select("Date", "TotalPartsSold", "TotalPrice")
     assert_same(merge.read_daily_sales_store(spark, store), expected)
+
+
+def test_a_merge_recomputes_touched_days_with_the_present_catalogue(spark, tmp_path):
+    store = str(tmp_path / "store")
+    # (line, receipt, part, seq, quantity, unit price, time); part 2 joins the catalogue late.
+    rows = [(1, 1, 1, 1, 1, "5", "2024-01-02 10:00:00"), (2, 1, 2, 2, 1, "7", "2024-01-02 10:00:00"), (3, 2, 2, 1, 1, "9", "2024-01-03 10:00:00")]
+    late = (4, 3, 1, 1, 1, "5", "2024-01-02 18:00:00")
+    old, new = (read_catalogue(spark, keys) for keys in ([1], [1, 2]))
+    merge.merge_daily_sales(spark, sale_lines(spark, rows), old, store)
+    merge.merge_daily_sales(spark, sale_lines(spark, [*rows, late]), new, store)
+    got = {str(r["Date"]): (r["TotalPartsSold"], int(r["TotalPrice"])) for r in merge.read_daily_sales_store(spark, store).collect()}
+    assert got == {"2024-01-02": (3, 17)}
+
+
+def read_catalogue(spark, keys):
+    return spark.createDataFrame([(k,) for k in keys], "PartRno int")

@@ -162,14 +162,19 @@ def pair_count_report(pairs: DataFrame) -> DataFrame:
     return ranked.select(F.col("Position").cast("bigint"), "Part1", "Part2", "Count")
 
 
-def approx_top_pairs(named_lines: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` most frequent pairs of distinct names, from exact line-pair counts.
+def approx_top_pairs(named_lines: DataFrame, n: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` most frequent pairs of distinct names, from a mergeable sketch of frequent items.
 
-    Counting only co-occurring pairs (no zero universe) is already exact and
-    linear in the receipt pairs, so the estimate carries no error.
+    Each task counts the pairs of its receipts in a sketch of at most ``tracked`` pairs, and
+    only sketches are shuffled, so no table of all pairs arises. With W line pairs in all, a
+    count is off by at most 2.7 * W / ``tracked``; it is exact while all pairs fit the sketch.
     """
-    counts = pair_counts(named_lines, include_zero=False)
-    return counts.orderBy(F.desc("Count"), "Part1", "Part2").limit(n).select("Part1", "Part2", F.col("Count").cast("bigint"))
+    pairs = co_occurrence(name_groups(named_lines))
+    # The sketch takes single values, one per occurrence: a pair becomes a JSON array of its names.
+    seen = pairs.select(F.to_json(F.array("Part1", "Part2")).alias("pair"), F.explode(F.sequence(F.lit(1), F.col("n1") * F.col("n2"))))
+    top = seen.agg(F.expr(f"approx_top_k(pair, {int(n)}, {int(tracked)})").alias("top")).select(F.inline("top"))
+    names = F.from_json("item", "array<string>")
+    return top.select(names[0].alias("Part1"), names[1].alias("Part2"), F.col("count").alias("Count"))
 
 
 def basket_lines_any_copy(lines: DataFrame, parts: DataFrame) -> DataFrame:

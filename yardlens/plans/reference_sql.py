@@ -178,10 +178,6 @@ directed AS (
 
 DIRECTED_PAIRS_SQL = f"WITH {DIRECTED_PAIRS_CTE} SELECT Part1, Part2, Count FROM directed"
 
-APPROX_TOP_PAIRS_SQL = f"""WITH {PAIR_COUNTS_CTE}
-SELECT Part1, Part2, Count FROM pair_counts WHERE Count > 0
-ORDER BY Count DESC, Part1, Part2 LIMIT 100"""
-
 PART_TOTALS_BODY = """SELECT PartName, CAST(COALESCE(SUM(Qty * UnitPrice), 0) AS DECIMAL(38,2)) AS TotalPrice,
        COUNT(*)::BIGINT AS PartCount, COALESCE(SUM(Qty), 0)::BIGINT AS TotalPartQuantity
 FROM bl GROUP BY 1"""
@@ -430,7 +426,6 @@ def reference_sql() -> dict[str, str]:
         "pair_counts": PAIR_COUNTS_SQL,
         "pair_count_report": PAIR_COUNT_REPORT_SQL,
         "directed_pairs": DIRECTED_PAIRS_SQL,
-        "approx_top_pairs": APPROX_TOP_PAIRS_SQL,
         "part_totals": PART_TOTALS_SQL,
         "enrich_lines": ENRICH_LINES_SQL,
         "pair_affinity_report": PAIR_AFFINITY_REPORT_SQL,

@@ -8,9 +8,9 @@ Store layout under one folder:
   highest line key it includes.
 
 A run reads the last commit, takes the lines with a key above its high-water
-mark, aggregates them per day, adds them to the stored days they touch
-(inserting new days), writes the next version, and only then writes its commit
-record. A run interrupted before the commit leaves the table and the mark as
+mark, recomputes the days they touch from the line table, puts those days in the
+place of the stored ones, writes the next version, and only then writes its commit
+record. A touched day therefore also takes up changes of the part catalogue. A run interrupted before the commit leaves the table and the mark as
 they were; a rerun writes a fresh version folder and commits it. Nothing is
 deleted. Copies of a line share its key, so a later copy of a line already
 counted is below the mark and cannot count twice.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from yardlens.operators.sales import GATE_FEE_PART, daily_totals, distinct_lines, exclude_fee_lines, lines_with_parts
+from yardlens.operators.sales import GATE_FEE_PART, daily_sales
 
 COMMIT = T.StructType(
     [
@@ -64,7 +64,10 @@ def read_daily_sales_store(spark: SparkSession, store: str) -> DataFrame:
 def merge_daily_sales(
     spark: SparkSession, lines: DataFrame, parts: DataFrame, store: str, fee_parts=(GATE_FEE_PART,)
 ) -> int:
-    """Fold lines with a key above the stored high-water mark into the table; return the new version."""
+    """Bring the days of lines with a key above the stored high-water mark up to date; return the new version.
+
+    ``lines`` is the whole line table as it stands, since a touched day is recomputed from all its lines.
+    """
     commit = last_commit(spark, store)
     mark = commit["high_water"] if commit is not None else None
     version = (commit["version"] + 1) if commit is not None else 1
@@ -73,18 +76,14 @@ def merge_daily_sales(
     if new_mark is None:
         return version - 1
 
-    kept = lines_with_parts(distinct_lines(exclude_fee_lines(fresh, fee_parts)), parts.select("PartRno"))
-    delta = daily_totals(kept)
-    current = read_daily_sales_store(spark, store)
-    merged = current.alias("c").join(delta.alias("d"), "Date", "full_outer").select(
-        "Date",
-        (F.coalesce("c.TotalPartsSold", F.lit(0)) + F.coalesce("d.TotalPartsSold", F.lit(0))).cast("bigint").alias("TotalPartsSold"),
-        F.when(
-            F.col("c.TotalPrice").isNull() & F.col("d.TotalPrice").isNull(), F.lit(None)
-        ).otherwise(
-            F.coalesce("c.TotalPrice", F.lit(0)) + F.coalesce("d.TotalPrice", F.lit(0))
-        ).cast("decimal(18,2)").alias("TotalPrice"),
-    )
+    day = F.to_date("CreDtTm")
+    # One row per calendar day at most.
+    touched = F.broadcast(fresh.select(day.alias("Date")).distinct())
+    touched_lines = lines.join(touched.alias("touched"), day.eqNullSafe(F.col("touched.Date")), "left_semi")
+    recomputed = daily_sales(touched_lines, parts, fee_parts)
+    current = read_daily_sales_store(spark, store).alias("stored")
+    untouched = current.join(touched.alias("touched"), F.col("stored.Date").eqNullSafe(F.col("touched.Date")), "left_anti")
+    merged = untouched.unionByName(recomputed)
     tag = f"v{version:010d}-{uuid.uuid4().hex[:12]}"
     data_path = f"{store}/data/{tag}"
     merged.write.mode("errorifexists").parquet(data_path)
