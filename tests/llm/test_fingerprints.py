@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from yardlens.llm.fingerprints import LEVELS, fingerprint, likeness, window_entropy
+from yardlens.llm.fingerprints import LEVELS, compare_in_order, fingerprint, likeness, window_entropy
 
 
 def print_of(text):
@@ -24,3 +24,18 @@ def test_a_few_more_bytes_keep_the_likeness_high(size):
         assert likeness(print_of(text), print_of(longer)) > 0.7
         other = "".join(draw.choices("abcdefghij klmno", k=size))
         assert likeness(print_of(text), print_of(other)) < 0.3
+
+
+def test_rows_are_compared_with_their_next_one(spark):
+    words = "rain falls on the old mill while carts roll down to the river and back again "
+    # The last two columns are made up to clash with names that fingerprints use.
+    rows = [("a", 2, words, words + "x", 1, "p"), ("a", 1, words, None, 2, "q"), ("b", 1, None, "", 3, None), ("b", 2, words, words, 4, "s")]
+    texts = spark.createDataFrame(rows, "site string, place int, text string, edit string, part int, sizes string")
+    found = compare_in_order(texts.repartition("site"), np.arange(LEVELS + 1), "text", "edit", "site", ["place"])
+    got = {(r.site, r.place): r for r in found.collect()}
+    assert got["a", 1].near_next == 1.0 and got["a", 1].near_other == 0.0
+    assert got["a", 2].near_next is None and got["a", 2].near_other > 0.7
+    assert got["b", 1].near_other == 1.0 and got["b", 1].near_next == 0.0 and got["b", 2].near_next is None
+    assert {(r.part, r.sizes) for r in got.values()} == {(1, "p"), (2, "q"), (3, None), (4, "s")}
+    assert found.where("false").collect() == []
+    assert compare_in_order(texts.limit(0), np.arange(LEVELS + 1), "text", "edit", "site", ["place"]).collect() == []

@@ -9,13 +9,14 @@ texts are as alike as the bits of their filters overlap beyond chance.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from yardlens.llm.text_arrays import mix64, text_chunks, utf8_buffer
 
@@ -114,6 +115,12 @@ def fingerprint(raw: np.ndarray, levels: np.ndarray, ranks: np.ndarray) -> bytes
     return b"".join(_chain(rows) for rows in kinds)
 
 
+def encoded_fingerprint(text: str | None, ranks: np.ndarray) -> str:
+    """Fingerprint of a text as a string; null is empty."""
+    raw = np.frombuffer((text or "").encode(), np.uint8)
+    return base64.b64encode(fingerprint(raw, window_entropy(raw), ranks)).decode()
+
+
 def _chain(rows: np.ndarray) -> bytes:
     """Bloom filters of byte runs of one length, in text order."""
     weights = mix64(np.arange(1, WINDOW + 1, dtype=np.uint64)) | np.uint64(1)
@@ -160,16 +167,47 @@ def with_fingerprints(texts: DataFrame, ranks: np.ndarray, pairs: dict[str, str]
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def of(column: pd.Series) -> pd.Series:
-        found = []
-        for text in column:
-            raw = np.frombuffer((text or "").encode(), np.uint8)
-            found.append(base64.b64encode(fingerprint(raw, window_entropy(raw), shared.value)).decode())
-        return pd.Series(found, dtype=object)
+        return pd.Series([encoded_fingerprint(text, shared.value) for text in column], dtype=object)
 
     udf = F.pandas_udf(of, "string")
     return texts.withColumns({name: udf(F.col(column)) for column, name in pairs.items()})
 
 
+def compare_in_order(rows: DataFrame, ranks: np.ndarray, text: str, other: str, group: str, order: Sequence[str]) -> DataFrame:
+    """Fingerprints of two text columns, compared with each other and with the next row of the group.
+
+    Replaces ``text`` and ``other`` by ``fingerprint``, ``other_fingerprint``, ``near_other`` and
+    ``near_next``: the likeness of the row's first text to that of the next row in ``order``, null
+    for the last row of a ``group``. Null texts are empty. The rows of a group must share a partition,
+    as they do after a window over it. They pass through one at a time, so a group may have any size,
+    and fingerprints are never shuffled.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(ranks)
+    kept = [c for c in rows.columns if c not in (text, other)]
+    added = [("fingerprint", StringType()), ("other_fingerprint", StringType()), ("near_other", DoubleType()), ("near_next", DoubleType())]
+    schema = StructType([*(rows.schema[c] for c in kept), *(StructField(name, kind) for name, kind in added)])
+    arrow_types = {StringType(): pa.string(), DoubleType(): pa.float64()}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = arrow = None
+        for batch in batches:
+            arrow = pa.schema([*(batch.schema.field(c) for c in kept), *((name, arrow_types[kind]) for name, kind in added)])
+            done = [] if waiting is None else [waiting]
+            for i in range(batch.num_rows):
+                values = {c: batch.column(c)[i].as_py() for c in kept}
+                prints = [encoded_fingerprint(batch.column(c)[i].as_py(), shared.value) for c in (text, other)]
+                if done and done[-1][group] == values[group]:
+                    done[-1]["near_next"] = likeness(done[-1]["fingerprint"], prints[0])
+                values |= {"fingerprint": prints[0], "other_fingerprint": prints[1], "near_other": likeness(*prints), "near_next": None}
+                done.append(values)
+            waiting = done.pop() if done else None
+            yield pa.RecordBatch.from_pylist(done, arrow)
+        if waiting is not None:
+            yield pa.RecordBatch.from_pylist([waiting], arrow)
+
+    return rows.sortWithinPartitions(group, *order).mapInArrow(run, schema)
+
+
 def likeness_of(one: str, other: str) -> Column:
     """Column with the likeness of two fingerprint columns; null where either is."""
 
