@@ -4,9 +4,11 @@ import base64
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from yardlens.llm.fingerprints import LEVELS, compare_in_order, fingerprint, likeness, window_entropy
+from yardlens.llm import fingerprints
+from yardlens.llm.fingerprints import LEVELS, compare_in_order, encoded_fingerprints, fingerprint, likeness, window_entropy
 
 
 def print_of(text):
@@ -26,6 +28,16 @@ def test_a_few_more_bytes_keep_the_likeness_high(size):
         assert likeness(print_of(text), print_of(other)) < 0.3
 
 
+def test_texts_share_an_entropy_pass_and_keep_their_own_fingerprints(monkeypatch):
+    draw = random.Random(3)
+    texts = ["".join(draw.choices("abcdefghij klmnoé", k=size)) for size in (0, 1, 63, 64, 65, 700, 0, 3_000, 90_000, 40, 2_000)]
+    passes = []
+    monkeypatch.setattr(fingerprints, "window_entropy", lambda raw: passes.append(len(raw)) or window_entropy(raw))
+    found = list(encoded_fingerprints(pa.array([*texts, None]), np.arange(LEVELS + 1)))
+    assert found == [print_of(text) for text in [*texts, ""]]
+    assert len(passes) == 3
+
+
 def test_rows_are_compared_with_their_next_one(spark):
     words = "rain falls on the old mill while carts roll down to the river and back again "
     # The last two columns are made up to clash with names that fingerprints use.

@@ -32,6 +32,8 @@ FILTER_BYTES = 256
 HASHES = 5
 # Features in a filter before the next one starts.
 FEATURES = 128
+# Entropies of so many bytes at a time are found within a processor's cache.
+CACHED_BYTES = 64 << 10
 
 _COUNT = np.arange(WINDOW + 2)
 # Sum of c * log2(c) over byte counts, in millionths, so that sums are exact.
@@ -48,7 +50,8 @@ def window_entropy(raw: np.ndarray) -> np.ndarray:
     earlier = np.zeros(len(raw), np.uint8)
     later = np.zeros(len(raw), np.uint8)
     for lag in range(1, WINDOW):
-        same = raw[lag:] == raw[:-lag]
+        # As numbers, since adding truth values to bytes converts them piece by piece.
+        same = (raw[lag:] == raw[:-lag]).view(np.uint8)
         earlier[lag:] += same
         later[:-lag] += same
     # While the first window fills, counts reach back to its start only, as they do here.
@@ -66,7 +69,7 @@ def entropy_ranks(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS + 1, np.int64)
         for whole in batches:
-            for batch in text_chunks(whole, "text"):
+            for batch in text_chunks(whole, "text", CACHED_BYTES):
                 raw, offsets = utf8_buffer(batch.column("text"))
                 levels = window_entropy(raw)
                 inside = np.ones(len(levels), bool)
@@ -115,10 +118,15 @@ def fingerprint(raw: np.ndarray, levels: np.ndarray, ranks: np.ndarray) -> bytes
     return b"".join(_chain(rows) for rows in kinds)
 
 
-def encoded_fingerprint(text: str | None, ranks: np.ndarray) -> str:
-    """Fingerprint of a text as a string; null is empty."""
-    raw = np.frombuffer((text or "").encode(), np.uint8)
-    return base64.b64encode(fingerprint(raw, window_entropy(raw), ranks)).decode()
+def encoded_fingerprints(texts: pa.Array, ranks: np.ndarray) -> Iterator[str]:
+    """Fingerprint of each text as a string; null is empty."""
+    for part in text_chunks(pa.RecordBatch.from_arrays([texts], ["text"]), "text", CACHED_BYTES):
+        raw, offsets = utf8_buffer(part.column("text"))
+        # Windows that reach into the next text belong to neither.
+        levels = window_entropy(raw)
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            own = levels[start : max(end - WINDOW + 1, start)]
+            yield base64.b64encode(fingerprint(raw[start:end], own, ranks)).decode()
 
 
 def _chain(rows: np.ndarray) -> bytes:
@@ -167,7 +175,7 @@ def with_fingerprints(texts: DataFrame, ranks: np.ndarray, pairs: dict[str, str]
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def of(column: pd.Series) -> pd.Series:
-        return pd.Series([encoded_fingerprint(text, shared.value) for text in column], dtype=object)
+        return pd.Series(list(encoded_fingerprints(pa.array(column, pa.string(), from_pandas=True), shared.value)), dtype=object)
 
     udf = F.pandas_udf(of, "string")
     return texts.withColumns({name: udf(F.col(column)) for column, name in pairs.items()})
@@ -193,9 +201,9 @@ def compare_in_order(rows: DataFrame, ranks: np.ndarray, text: str, other: str,
         for batch in batches:
             arrow = pa.schema([*(batch.schema.field(c) for c in kept), *((name, arrow_types[kind]) for name, kind in added)])
             done = [] if waiting is None else [waiting]
-            for i in range(batch.num_rows):
+            both = zip(*(encoded_fingerprints(batch.column(c), shared.value) for c in (text, other)), strict=True)
+            for i, prints in enumerate(both):
                 values = {c: batch.column(c)[i].as_py() for c in kept}
-                prints = [encoded_fingerprint(batch.column(c)[i].as_py(), shared.value) for c in (text, other)]
                 if done and done[-1][group] == values[group]:
                     done[-1]["near_next"] = likeness(done[-1]["fingerprint"], prints[0])
                 values |= {"fingerprint": prints[0], "other_fingerprint": prints[1], "near_other": likeness(*prints), "near_next": None}
