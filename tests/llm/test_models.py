@@ -1,5 +1,7 @@
 """Held-out accuracy of the text models, and their results for odd texts."""
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -26,6 +28,23 @@ def test_quality_accuracy(spark, folder):
     assert np.mean([r.predicted == label for r, label in rows]) > 0.93
 
 
+def test_quality_is_learnt_from_every_labelled_text(spark):
+    rng = np.random.default_rng(8)
+    words = np.array("rain falls on the old mill while carts roll down to RIVER , 1999 $$ !!".split())
+    # Made-up texts: poor ones hold more of the last words.
+    good = (np.arange(8_500) % 6 > 0).astype(int)
+    texts = [" ".join(words[(rng.random(int(n)) ** (1 + label) * len(words)).astype(int)]) for n, label in zip(rng.integers(3, 30, 8_500), good, strict=True)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    labels = spark.createDataFrame(list(enumerate(good.tolist())), "doc_id long, quality int")
+    learnt = np.array([zlib.crc32(str(i).encode()) % 5 != 0 for i in range(8_500)])
+    assert good[learnt].sum() > 5_000
+    features = quality.features_of([text for text, use in zip(texts, learnt, strict=True) if use])
+    found = quality.fit_on_labels(documents, labels)
+    whole = quality.fit_ranking(lambda measure: measure(features, good[learnt]), found.cuts, 1 - good[learnt].mean())
+    assert np.allclose(found.worth, whole.worth, atol=1e-4) and np.abs(found.worth).max() > 0.1
+    assert found.threshold == pytest.approx(whole.threshold, abs=1e-3)
+
+
 def test_toxicity_flags_toxic_texts_only(spark, folder):
     rows = held_out(toxicity.document_toxicity(spark, folder).collect(), spark, folder, "labels", "toxic")
     assert np.mean([r.predicted for r, label in rows if label == 0]) < 0.03

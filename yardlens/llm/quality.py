@@ -2,24 +2,27 @@
 
 A Bradley-Terry model: the chance that one text beats another is the logistic
 function of the difference of their scores. Scores are linear in the text's
-features, so learning is a logistic regression on feature differences of pairs of
-one good and one poor text. A quantile of the scores sets the threshold.
+features, so learning is a logistic regression on feature differences of all pairs of
+one good and one poor text. Texts of nearly the same score weigh alike in it, so sums
+over the texts of each narrow range of scores stand for all pairs, and Spark adds them
+up over every labelled text. A quantile of the scores sets the threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yardlens.llm.labelled import id_remainder, labelled_sample, score_texts
-from yardlens.llm.text_arrays import word_hashes
+from yardlens.llm.labelled import id_remainder, score_texts
+from yardlens.llm.text_arrays import text_chunks, utf8_buffer, word_hashes
 
-# Most labelled rows of each class that the model is fitted on, and pairs drawn from them.
-SAMPLE_PER_CLASS = 5_000
-PAIRS = 40_000
+# Ranges of scores that are told apart while learning.
+RANGES = 200
 THRESHOLD = 0.3
 # Every feature is cut at this many quantiles, which lets a linear score bend.
 CUTS = 12
@@ -89,47 +92,171 @@ def features_of(texts: list[str], chunk: int = 200) -> np.ndarray:
     return np.concatenate(found)
 
 
-def fit_quality(
-    texts: list[str], good: np.ndarray, poor_share: float, seed: int = 5, rounds: int = 300, penalty: float = 1e-3
-) -> QualityModel:
-    """Fit scores on pairs of good and poor texts; without both classes all scores are equal.
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+
+
+# Adds up an array that a function finds from the features and labels of some texts, over all texts.
+Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
+
+
+def _ranges(model: QualityModel) -> tuple[float, float]:
+    """The lowest score that a text can have, and the width of a range of scores."""
+    sums = np.concatenate([np.zeros((len(model.worth), 1)), np.cumsum(model.worth, axis=1)], axis=1)
+    low, high = sums.min(axis=1).sum(), sums.max(axis=1).sum()
+    return low, max(high - low, 1e-9) / RANGES
+
+
+def _places(scores: np.ndarray, good: np.ndarray, low: float, width: float) -> np.ndarray:
+    """Range of each score; those of good texts come after those of poor ones."""
+    return np.clip((scores - low) / width, 0, RANGES - 1).astype(np.int64) + RANGES * good
+
+
+def _counts(total: Total, models: list[QualityModel]) -> np.ndarray:
+    """Poor and good texts in each range of scores, for each model."""
+
+    def count(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(_places(m.raw_scores(features), good, *_ranges(m)), minlength=2 * RANGES) for m in models]).astype(float)
+
+    return total(count).reshape(len(models), 2, RANGES)
+
+
+def _loss(model: QualityModel, counts: np.ndarray, penalty: float) -> float:
+    """Mean surprise at the better text of a pair, and the penalty on large worths."""
+    poor, good = counts / counts.sum(axis=1, keepdims=True)
+    gaps = _ranges(model)[1] * (np.arange(RANGES)[:, None] - np.arange(RANGES))
+    return float(good @ np.logaddexp(0, -gaps) @ poor + penalty / 2 * (model.worth**2).sum())
+
+
+def _newton_step(total: Total, model: QualityModel, counts: np.ndarray, penalty: float) -> np.ndarray:
+    """Where the quadratic approximation of the loss has its minimum, as seen from the model."""
+    low, width = _ranges(model)
+    poor, good = counts / counts.sum(axis=1, keepdims=True)
+    won = _sigmoid(width * (np.arange(RANGES)[:, None] - np.arange(RANGES)))
+    bend = won * (1 - won)
+    size = np.repeat(1 / counts.sum(axis=1), RANGES)
+    weight = np.concatenate([good @ bend, bend @ poor]) * size
+
+    def moments(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        passed = (features[:, :, None] >= model.cuts).reshape(len(features), -1).astype(float)
+        places = _places(model.raw_scores(features), labels, low, width)
+        sums = np.eye(2 * RANGES)[places].T @ passed
+        return np.concatenate([sums, passed.T @ (passed * weight[places, None])])
+
+    found = total(moments).reshape(-1, model.worth.size)
+    in_poor, in_good = (found[: 2 * RANGES] * size[:, None]).reshape(2, RANGES, -1)
+    slope = ((1 - won) @ poor) @ in_good - (good @ (1 - won)) @ in_poor - penalty * model.worth.ravel()
+    across = in_good.T @ bend @ in_poor
+    curve = found[2 * RANGES :] - across - across.T + penalty * np.eye(len(slope))
+    return np.linalg.solve(curve, slope).reshape(model.worth.shape)
+
+
+def _score_quantile(total: Total, model: QualityModel, share: float) -> float:
+    """The score below which ``share`` of all texts lie, to a 40,000th of the possible scores."""
+    low, width = _ranges(model)
+    before = 0.0
+    for _ in range(2):
+        edges = low + width * np.arange(RANGES + 1)
+        inside = total(lambda features, good, edges=edges: np.bincount(
+            np.searchsorted(edges, model.raw_scores(features), side="right"), minlength=RANGES + 2).astype(float))
+        reached = np.cumsum(inside)
+        at = int(np.clip(np.searchsorted(reached, share * reached[-1]), 1, RANGES))
+        low, width = edges[at - 1], width / RANGES
+    return float(low)
+
+
+def fit_ranking(total: Total, cuts: np.ndarray, poor_share: float, rounds: int = 20, penalty: float = 1e-3) -> QualityModel:
+    """Fit scores on all pairs of a good and a poor text, by Newton's method.
 
     ``poor_share`` is the share of poor texts among all labelled ones; the threshold is
-    that quantile of the scores, with the sample weighted to the same share.
+    that quantile of the scores.
     """
+    model = QualityModel(cuts, np.zeros(cuts.shape))
+    counts = _counts(total, [model])[0]
+    loss = _loss(model, counts, penalty)
+    for _ in range(rounds):
+        step = _newton_step(total, model, counts, penalty)
+        tried = [QualityModel(cuts, model.worth + step / part) for part in (1, 2, 4, 16)]
+        found = _counts(total, tried)
+        losses = [_loss(*pair, penalty) for pair in zip(tried, found, strict=True)]
+        best = int(np.argmin(losses))
+        if losses[best] > loss * (1 - 1e-4):
+            break
+        model, counts, loss = tried[best], found[best], losses[best]
+    # Sums depend on the order of the texts in their last digits, which are dropped.
+    model = QualityModel(cuts, np.round(model.worth, 6))
+    model.threshold = _score_quantile(total, model, poor_share)
+    return model
+
+
+def _unfitted() -> QualityModel:
+    return QualityModel(np.zeros((len(_KINDS) + 5, 0)), np.zeros((len(_KINDS) + 5, 0)))
+
+
+_SHARES = np.linspace(0, 1, CUTS + 2)[1:-1]
+
+
+def fit_quality(texts: list[str], good: np.ndarray, poor_share: float) -> QualityModel:
+    """Fit on texts in memory; without both classes all scores are equal."""
     features = features_of(texts)
     if len(features) == 0 or good.min() == good.max():
-        return QualityModel(np.zeros((len(_KINDS) + 5, 0)), np.zeros((len(_KINDS) + 5, 0)))
-    cuts = np.quantile(features, np.linspace(0, 1, CUTS + 2)[1:-1], axis=0).T
+        return _unfitted()
     # Poor texts may lie beyond all quantiles of the good ones, so both sets give cuts.
-    cuts = np.sort(np.concatenate([cuts, np.quantile(features[good == 0], np.linspace(0, 1, CUTS + 2)[1:-1], axis=0).T], axis=1), axis=1)
-    passed = (features[:, :, None] >= cuts).reshape(len(features), -1).astype(np.float32)
-    rng = np.random.default_rng(seed)
-    better = rng.choice(np.flatnonzero(good == 1), PAIRS)
-    worse = rng.choice(np.flatnonzero(good == 0), PAIRS)
-    worth = np.zeros(passed.shape[1], np.float32)
-    step = worth.copy()
-    for _ in range(rounds):
-        scores = passed @ worth
-        beaten = 1 / (1 + np.exp(np.clip(scores[better] - scores[worse], -30, 30)))
-        pull = np.bincount(better, beaten, len(good)) - np.bincount(worse, beaten, len(good))
-        step = 0.9 * step + 0.1 * ((pull @ passed) / PAIRS - penalty * worth)
-        worth += 2.0 * step
-    model = QualityModel(cuts, worth.reshape(cuts.shape).astype(float))
-    scores = model.raw_scores(features)
-    weight = np.where(good == 1, (1 - poor_share) / (good == 1).sum(), poor_share / (good == 0).sum())
-    order = np.argsort(scores)
-    at = min(int(np.searchsorted(np.cumsum(weight[order]), poor_share)), len(order) - 1)
-    model.threshold = float(scores[order[at]])
-    return model
+    cuts = np.concatenate([np.quantile(rows, _SHARES, axis=0, method="inverted_cdf") for rows in (features, features[good == 0])])
+    return fit_ranking(lambda measure: measure(features, good), np.sort(cuts.T, axis=1), poor_share)
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
-    """Fit on a bounded sample of the labelled documents outside the held-out fifth."""
+def _feature_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for batch in text_chunks(whole, "text"):
+            features = text_features(*utf8_buffer(batch.column("text")))
+            lists = pa.ListArray.from_arrays(np.arange(len(features) + 1, dtype=np.int32) * features.shape[1], features.ravel())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "features"])
+
+
+def _total_of(rows: DataFrame) -> Total:
+    """Sums over all rows of ``features`` and ``good``, added up between the tasks."""
+
+    def total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = None
+            for batch in batches:
+                if batch.num_rows:
+                    features = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                    part = measure(features, batch.column("good").to_numpy())
+                    found = part if found is None else found + part
+            if found is not None:
+                yield pa.RecordBatch.from_pydict({"sums": pa.array([found.tobytes()], pa.binary())})
+
+        parts = rows.mapInArrow(run, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+        return parts.treeReduce(np.add)
+
+    return total
+
+
+def fit_on_labels(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents outside the held-out fifth.
+
+    Null labels, and null texts, teach nothing.
+    """
     learnable = id_remainder("doc_id", 5) != 0
     poor_share = labels.where(learnable).agg(F.avg(F.lit(1) - F.col("quality"))).first()[0]
-    sample = labelled_sample(documents, labels, "quality", per_class, learnable)
-    return fit_quality(sample["text"].tolist(), sample["label"].to_numpy(), poor_share or 0.0)
+    usable = labels.where(learnable & F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("good")).distinct()
+    texts = documents.where(learnable & F.col("text").isNotNull()).select("doc_id", "text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    # Features are found before the join, so that texts are never shuffled.
+    rows = texts.mapInArrow(_feature_rows, f"doc_id {kind}, features array<double>").join(usable, "doc_id").select("features", "good").persist()
+    poor = F.col("good") == 0
+    columns = [F.col("features")[i] for i in range(len(_KINDS) + 5)]
+    quantiles = [F.percentile_approx(x, _SHARES.tolist(), 10_000) for c in columns for x in (c, F.when(poor, c))]
+    found = rows.agg(F.count_if(poor), F.count_if(~poor), *quantiles).first()
+    if found[0] and found[1]:
+        cuts = np.sort(np.array(found[2:]).reshape(len(columns), -1), axis=1)
+        model = fit_ranking(_total_of(rows), cuts, poor_share)
+    else:
+        model = _unfitted()
+    rows.unpersist()
+    return model
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
