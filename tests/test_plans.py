@@ -1,7 +1,10 @@
 """Physical plans: no Python in the relational jobs, no nested-loop joins, scans pruned and filtered."""
 
+import datetime as dt
+
 import pytest
 
+from yardlens.operators import features
 from yardlens.plans import basket_reports, sales_reports, yard_reports
 
 JOBS = {
@@ -30,3 +33,10 @@ def test_daily_sales_pushes_the_fee_filter_and_prunes_columns(spark, sf_small):
     text = plan_text(sales_reports.daily_sales(spark, sf_small))
     assert "PushedFilters: [Not(EqualTo(PartRno,285))" in text or "Not(EqualTo(PartRno,285))" in text
     assert "ReadSchema: struct<PartRno:bigint>" in text
+
+
+def test_scaling_does_not_shuffle_or_sort_the_presence_rows(spark):
+    presence = spark.createDataFrame([(dt.date(2021, 1, d), f, d * n) for d in (1, 2, 3) for n, f in enumerate("abc")], "Date date, feature string, value int")
+    text = plan_text(features.standardize_features(presence))
+    for operator in ("Window", "SortMergeJoin", "ShuffledHashJoin"):
+        assert operator not in text

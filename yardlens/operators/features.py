@@ -1,10 +1,9 @@
 """Feature preparation for the sales models, on the long presence table.
 
-The presence table comes out of a window partitioned by feature, so the
-per-feature totals and statistics below (also windows or aggregates keyed by
-feature) reuse that partitioning instead of shuffling again. Only the design
-rows, one per day with one value per kept feature, are assembled at the end;
-their size is bounded by days × vehicle types, not by sales volume.
+Per-feature totals and statistics are aggregates with one row per vehicle type.
+They are broadcast to the presence rows, so the long table is shuffled only once:
+when it is assembled to design rows, one per day with one value per kept feature.
+Their size is bounded by days × vehicle types, not by sales volume.
 """
 
 from __future__ import annotations
@@ -44,7 +43,7 @@ def prune_rare_features(presence: DataFrame, quantile: float = 0.1) -> DataFrame
     totals = feature_popularity(presence)
     threshold = totals.agg(F.percentile(F.col("total").cast("double"), float(quantile))).scalar()
     kept = totals.where(F.col("total") > threshold).select("feature")
-    return presence.join(kept, "feature", "left_semi").select(*presence.columns)
+    return presence.join(F.broadcast(kept), "feature", "left_semi").select(*presence.columns)
 
 
 def top_features(presence: DataFrame, days_per_feature: int = 100) -> DataFrame:
@@ -60,11 +59,10 @@ def top_features(presence: DataFrame, days_per_feature: int = 100) -> DataFrame:
 
 def standardize_features(presence: DataFrame) -> DataFrame:
     """Z-score each feature over its rows with the population standard deviation; 0 for a constant feature."""
-    per_feature = Window.partitionBy("feature")
-    mean = F.avg("value").over(per_feature)
-    std = F.stddev_pop("value").over(per_feature)
-    z = F.when(std == 0, F.lit(0.0)).otherwise((F.col("value") - mean) / std)
-    return presence.select("Date", "feature", z.alias("z"))
+    statistics = presence.groupBy(F.col("feature").alias("of")).agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+    z = F.when(F.col("std") == 0, F.lit(0.0)).otherwise((F.col("value") - F.col("mean")) / F.col("std"))
+    rows = presence.join(F.broadcast(statistics), F.col("feature").eqNullSafe(F.col("of")))
+    return rows.select("Date", "feature", z.alias("z"))
 
 
 def assemble_features(scaled: DataFrame, labels: DataFrame, target: str = "TotalPartsSold") -> DataFrame:
@@ -75,7 +73,7 @@ def assemble_features(scaled: DataFrame, labels: DataFrame, target: str = "Total
     """
     if scaled.select("feature").isEmpty():
         raise ValueError("no feature is left after pruning; lower the pruning quantile")
-    ordered = F.array_sort(F.collect_list(F.struct("feature", "z")))
+    ordered = F.sort_array(F.collect_list(F.struct("feature", "z")))
     rows = scaled.groupBy("Date").agg(F.transform(ordered, lambda x: x["z"]).alias("features"))
     # One label per day: bounded by the calendar.
     label = F.broadcast(labels.select("Date", F.col(target).cast("double").alias("label")))

@@ -99,7 +99,10 @@ def presence_counts(stays: DataFrame, days: DataFrame, key_type: str) -> DataFra
     day_list = F.broadcast(days.select("Date"))
     lo, hi = date_bounds(day_list, "Date")
     types = keyed.select("feature", F.lit(None).cast("date").alias("Date"), F.lit(None).cast("bigint").alias("delta"))
-    per_type = stay_events(keyed).unionByName(types).groupBy("feature").agg(
+    # The events are few but the grid made from them is not, so their number of partitions is set by the cores.
+    events = stay_events(keyed).unionByName(types.distinct())
+    events = events.repartition(2 * stays.sparkSession.sparkContext.defaultParallelism, "feature")
+    per_type = events.groupBy("feature").agg(
         F.collect_list(F.when(F.col("Date").isNotNull(), F.struct("Date", "delta"))).alias("events")
     )
     per_type = per_type.withColumn("span", F.sequence(lo, hi))

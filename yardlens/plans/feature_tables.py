@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yardlens.operators import features, models, presence
 from yardlens.plans import inputs
-from yardlens.session import checkpoint_root
+from yardlens.session import new_work_dir
 
 SPLIT_SEED = 42
 
@@ -53,14 +53,15 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
+    """Materialise ``df`` as Parquet in the shared checkpoint folder, cutting its lineage.
 
     The feature table is read by several steps (totals, the pruning threshold,
     scaling, assembly, feature names); one materialised copy keeps each of them
-    from re-running the presence pipeline.
+    from re-running the presence pipeline, and each reads only the columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "features")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def model_presence(spark: SparkSession, data_dir: str, target: str = "TotalPartsSold") -> DataFrame:
