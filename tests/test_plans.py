@@ -4,8 +4,9 @@ import datetime as dt
 
 import pytest
 
-from yardlens.operators import features
-from yardlens.plans import basket_reports, sales_reports, yard_reports
+from frames import parts, sale_lines
+from yardlens.operators import affinity, baskets, features
+from yardlens.plans import basket_reports, inputs, sales_reports, yard_reports
 
 JOBS = {
     "daily_sales": sales_reports.daily_sales,
@@ -29,6 +30,23 @@ def test_no_python_and_no_nested_loop_join(spark, sf_small, name):
         assert operator not in text, f"{operator} in {name}"
 
 
+def test_one_shuffle_brings_receipts_together(spark, sf_small):
+    text = plan_text(affinity.complete_added_value(inputs.receipt_lines(spark, sf_small)))
+    # The other one is for the part names of the report.
+    assert text.count("Exchange hashpartitioning") == 2 and "hashpartitioning(PosSaleHdrRno" in text
+    assert "hashpartitioning(PosSaleDtlRno" not in plan_text(basket_reports.transaction_pair_value(spark, sf_small))
+
+
+def test_receipt_lines_count_once(spark):
+    day = "2022-01-03 10:00:00"
+    known = parts(spark, [(1, "A", "Door"), (2, "B", "Hood"), (3, "C", None)])
+    rows = [(1, 1, 1, 2, 1, "5", day), (2, 1, 2, None, 1, "5", day), (3, 1, 2, None, 1, "5", day), (4, 2, 3, 1, 1, "5", day), (5, 2, 1, 1, 1, None, day), (6, 2, None, 2, 1, "1", day)]
+    lines = sale_lines(spark, rows * 3)
+    found = baskets.receipt_lines(lines, known)
+    assert sorted(found.collect(), key=str) == sorted(baskets.basket_lines(lines, known).collect(), key=str)
+    assert sorted(r.LineItemID for r in found.collect()) == [1, 2, 3, 5]
+
+
 def test_daily_sales_pushes_the_fee_filter_and_prunes_columns(spark, sf_small):
     text = plan_text(sales_reports.daily_sales(spark, sf_small))
     assert "PushedFilters: [Not(EqualTo(PartRno,285))" in text or "Not(EqualTo(PartRno,285))" in text
