@@ -9,7 +9,7 @@ import pytest
 
 from frames import NAMED_LINES, sale_lines, parts
 from yardlens.operators import catalogue, reconciliation
-from yardlens.operators.rules import association_rules
+from yardlens.operators.rules import association_rules, frequent_sets
 from yardlens.plans import inputs
 
 
@@ -49,6 +49,16 @@ def test_rules_of_any_size(spark):
     assert association_rules(spark.createDataFrame(rows[:3], NAMED_LINES)).collect() == []
 
 
+def test_frequent_sets_against_all_combinations(spark):
+    draw = random.Random(5)
+    receipts = [sorted(draw.sample("abcdefghij", draw.randint(0, 7))) for _ in range(60)] + [["é", "E", "e"]] * 9
+    table = spark.createDataFrame([(r,) for r in receipts], "items array<string>")
+    sets = frequent_sets(table, 9)
+    counts = Counter(s for r in receipts for n in range(1, len(r) + 1) for s in itertools.combinations(sorted(r), n))
+    assert {tuple(r["items"]): r.freq for r in sets.collect()} == {s: n for s, n in counts.items() if n >= 9}
+    assert frequent_sets(table, 70).count() == 0
+
+
 def test_rules_on_the_tables(spark, sf_small):
     lines = inputs.named_lines(spark, sf_small)
     receipts = {}

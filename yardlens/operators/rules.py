@@ -1,16 +1,17 @@
 """Association rules between parts sold on the same receipt.
 
-Frequent sets of part names come from a distributed prefix tree: each task grows
-the sets that end in its share of the names, so neither the pairs of a long
-receipt nor candidate sets are ever written out. Rules are then joins between
-the sets, whose number depends on the threshold and not on the receipts.
+Frequent sets of part names grow by one name at a time, in ascending order: every
+receipt that holds a frequent set offers its later names, and tasks add up the offers
+before they are shuffled. What a task keeps in memory are counts of candidate sets,
+whose number depends on the part names and the threshold and not on the receipts.
+Rules are then joins between the frequent sets.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,12 +33,26 @@ RULES = T.StructType(
 )
 
 
-def frequent_sets(receipts: DataFrame, least: int, total: int) -> DataFrame:
-    """``items`` (ascending) and ``freq`` of all sets of names on at least ``least`` of ``total`` receipts."""
-    # Half a receipt below the threshold, so that rounding can't move it.
-    support = min((least - 0.5) / total, 1.0)
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(receipts).freqItemsets
-    return found.where(F.col("freq") >= least).select(F.array_sort("items").alias("items"), "freq")
+def frequent_sets(receipts: DataFrame, least: int) -> DataFrame:
+    """``items`` (ascending) and ``freq`` of all sets of names on at least ``least`` receipts."""
+    found = []
+    # One row per receipt, set on it and later name, which stands at ``at`` in ``rest``.
+    offers = receipts.select(F.array().cast("array<string>").alias("items"), F.array_sort("items").alias("rest"))
+    offers = offers.select("items", "rest", F.posexplode("rest").alias("at", "name"))
+    while True:
+        counts = offers.groupBy("items", "name").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= least).checkpoint()
+        grown = counts.select(F.concat("items", F.array("name")).alias("items"), "freq")
+        found.append(grown)
+        if counts.isEmpty():
+            return reduce(DataFrame.union, found)
+        # Their number is bounded by the threshold.
+        frequent = F.broadcast(counts.select("items", "name"))
+        later = F.slice("rest", F.col("at") + 2, F.size("rest"))
+        holders = offers.join(frequent, ["items", "name"]).select("items", F.col("name").alias("last"), later.alias("rest"))
+        holders = holders.where(F.size("rest") > 0).checkpoint()
+        # A name can only follow a set if it is frequent with the set's other names too.
+        offers = holders.select("items", "last", "rest", F.posexplode("rest").alias("at", "name")).join(frequent, ["items", "name"], "left_semi")
+        offers = offers.select(F.concat("items", F.array("last")).alias("items"), "rest", "at", "name")
 
 
 def association_rules(named_lines: DataFrame, least: int = LEAST_RECEIPTS, one_in: int = ONE_IN) -> DataFrame:
@@ -53,7 +68,7 @@ def association_rules(named_lines: DataFrame, least: int = LEAST_RECEIPTS, one_i
     total = receipts.count()
     if total == 0:
         return spark.createDataFrame([], RULES)
-    sets = frequent_sets(receipts, max(least, math.ceil(total / one_in)), total).checkpoint()
+    sets = frequent_sets(receipts, max(least, math.ceil(total / one_in))).checkpoint()
     # Every part of a frequent set is frequent, so both sides of a rule are found among the sets.
     rules = sets.where(F.size("items") > 1).select("items", F.col("freq").alias("Receipts"), F.explode("items").alias("Consequent"))
     rules = rules.withColumn("Antecedent", F.array_remove("items", F.col("Consequent")))
